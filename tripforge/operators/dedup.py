@@ -52,18 +52,23 @@ def duplicate_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(duplicate_keys(df, keys).select(*keys), list(keys), "left_semi").select(*df.columns)
 
 
-def _ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
-    w = W.partitionBy(*keys).orderBy(*order)
+def _sort_key(c: Column | str) -> Column:
+    """Column names sort ascending with nulls last."""
+    return F.col(c).asc_nulls_last() if isinstance(c, str) else c
+
+
+def _ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    w = W.partitionBy(*keys).orderBy(*[_sort_key(c) for c in order])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit)
 
 
-def nth_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 2) -> DataFrame:
+def nth_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 2) -> DataFrame:
     """The ``n``-th row of each key in ``order``; keys with fewer rows give
     nothing."""
     return _ranked(df, keys, order, n).where(F.col("_rank") == n).drop("_rank")
 
 
-def resolve_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 2) -> DataFrame:
+def resolve_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 2) -> DataFrame:
     """One row per key: the only row of a single-row key, otherwise the
     ``n``-th row in ``order`` (or the last, for keys with fewer than ``n``)."""
     top = _ranked(df, keys, order, n)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions import columns as C
@@ -30,16 +30,12 @@ FINAL_COLUMNS = ("period", "user_id", "start_ts", "origin_id", "dest_id", "end_t
 DEFAULT_AS_OF = datetime(2025, 10, 1)
 
 
-def asc_last(*cols: str) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
-
-
-# Order among the rows of one repeated key: parsed duration, then stations
-# and period, nulls last.
-DURATION_ORDER = asc_last("duration_seconds", "origin_id", "dest_id", "period")
+# Order among the rows of one repeated key (ascending, nulls last): parsed
+# duration, then stations and period.
+DURATION_ORDER = ("duration_seconds", "origin_id", "dest_id", "period")
 
 # The same order with the duration compared as text, by code point.
-TEXT_ORDER = asc_last("duration_text", "origin_id", "dest_id", "period")
+TEXT_ORDER = ("duration_text", "origin_id", "dest_id", "period")
 
 
 def export_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +43,7 @@ def export_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return valid_export_trips(raw, keep)
 
 
-def resolve_trip_duplicates(trips: DataFrame, order: Sequence[Column] = DURATION_ORDER) -> DataFrame:
+def resolve_trip_duplicates(trips: DataFrame, order: Sequence[str] = DURATION_ORDER) -> DataFrame:
     """One trip per (user, start): the only row, or the second in ``order``."""
     return dedup.resolve_duplicates(trips, TRIP_KEY, order)
 
@@ -99,7 +95,7 @@ def clean_trips_literal(raw: DataFrame) -> DataFrame:
         "duration_text",
         "created_at",
     )
-    order = asc_last("duration_text", "origin_id", "dest_id", "period", "origin_name", "dest_name", "created_at")
+    order = ("duration_text", "origin_id", "dest_id", "period", "origin_name", "dest_name", "created_at")
     return dedup.resolve_duplicates(rows, ("user_id", "start_text"), order)
 
 
@@ -154,5 +150,5 @@ def stage_trips(raw: DataFrame, strict: bool = True) -> DataFrame:
         C.seconds_to_interval("_seconds").alias("duration"),
         "created_at",
     )
-    order = asc_last("duration", "origin_id", "dest_id", "period", "origin_name", "dest_name", "created_at")
+    order = ("duration", "origin_id", "dest_id", "period", "origin_name", "dest_name", "created_at")
     return dedup.resolve_duplicates(good, ("user_id", "start_text"), order)
