@@ -81,27 +81,32 @@ def fails_to_type(text: ColumnOrName, typed: Column) -> Column:
     return ~is_missing(text) & typed.isNull()
 
 
+def day_first_parts(c: ColumnOrName) -> Column:
+    """The numbers of a day-first ``d/M/yyyy H:mm[:ss]`` text as an int
+    array (day, month, year, hour, minute and, when written, second); null
+    when the trimmed text does not have that shape.  One match and one
+    split per value."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DAY_FIRST_TEXT), F.split(t, "[/ :]").cast("array<int>"))
+
+
+def timestamp_from_day_first_parts(parts: ColumnOrName) -> Column:
+    """``timestamp_ntz`` of ``day_first_parts``; null for impossible dates
+    (``30/02/2025``), hours of 24 or more and minutes or seconds of 60 or
+    more."""
+    p = _col(parts)
+    second = F.coalesce(F.try_element_at(p, F.lit(6)), F.lit(0))
+    in_range = (p[3] < 24) & (p[4] < 60) & (second < 60)
+    return F.when(in_range, F.try_make_timestamp_ntz(p[2], p[1], p[0], p[3], p[4], second))
+
+
 def parse_day_first(c: ColumnOrName) -> Column:
     """Day-first ``d/M/yyyy H:mm[:ss]`` text to ``timestamp_ntz``.
 
     Surrounding spaces are ignored.  Impossible dates (``30/02/2025``),
     hours of 24 or more and minutes or seconds of 60 or more give null.
     """
-    t = F.trim(_col(c))
-    ok = t.rlike(DAY_FIRST_TEXT)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DAY_FIRST_TEXT, i)
-
-    sec = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), sec.cast("int")
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(
-        ok & in_range,
-        F.try_make_timestamp_ntz(
-            part(3).cast("int"), part(2).cast("int"), part(1).cast("int"), hour, minute, second
-        ),
-    )
+    return timestamp_from_day_first_parts(day_first_parts(c))
 
 
 def parse_day_month_year(c: ColumnOrName) -> Column:
@@ -128,14 +133,21 @@ def duration_has_literal_shape(c: ColumnOrName) -> Column:
     return F.coalesce(_col(c).rlike(DURATION_LITERAL_SHAPE), F.lit(False))
 
 
-def duration_digit_seconds(c: ColumnOrName) -> Column:
-    """Seconds of a digits-only duration, null when the shape does not hold."""
+def duration_digit_parts(c: ColumnOrName) -> Column:
+    """Hours, minutes and seconds of a digits-only duration as an int array;
+    null when the shape does not hold."""
     c = _col(c)
+    return F.when(duration_has_digit_shape(c), F.slice(F.split(c, "[^0-9]+"), 1, 3).cast("array<int>"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DURATION_DIGITS, i).cast("long")
 
-    return F.when(duration_has_digit_shape(c), part(1) * 3600 + part(2) * 60 + part(3))
+def seconds_from_duration_parts(parts: ColumnOrName) -> Column:
+    p = _col(parts)
+    return p[0].cast("long") * 3600 + p[1].cast("long") * 60 + p[2].cast("long")
+
+
+def duration_digit_seconds(c: ColumnOrName) -> Column:
+    """Seconds of a digits-only duration, null when the shape does not hold."""
+    return seconds_from_duration_parts(duration_digit_parts(c))
 
 
 def parse_duration_seconds(c: ColumnOrName) -> Column:

@@ -53,8 +53,48 @@ def any_missing(cols: Sequence[str] = REQUIRED_COLUMNS) -> Column:
     return cond
 
 
+# Columns added by ``with_export_fields``.
+_FIELDS = ("_user_id", "_start_parts", "_origin_id", "_dest_id", "_duration_parts")
+
+
+def with_export_fields(raw: DataFrame) -> DataFrame:
+    """Raw rows plus their parsed fields (typed ids, start parts, duration
+    parts), each field's text matched once per row.
+
+    The fields come from a one-row ``inline`` generator.  Catalyst pushes a
+    filter through a projection by substituting the projected expressions,
+    which would repeat every regular-expression match in the filter and
+    again in the projection; a filter on generated columns stays above the
+    generator, so each match runs once per row, in whole-stage codegen.
+    """
+    fields = F.struct(
+        C.parse_integer("user_id").alias("_user_id"),
+        C.day_first_parts("start_text").alias("_start_parts"),
+        C.parse_int("origin_id").alias("_origin_id"),
+        C.parse_int("dest_id").alias("_dest_id"),
+        C.duration_digit_parts("duration_text").alias("_duration_parts"),
+    )
+    return raw.select("*", F.inline(F.array(fields)))
+
+
+def rule_of_fields() -> Column:
+    """First failing rule of a row carrying ``with_export_fields``, or
+    ``valid``."""
+    return (
+        F.when(any_missing(), F.lit("missing"))
+        .when(F.col("_user_id").isNull(), F.lit("bad_user_id"))
+        .when(C.timestamp_from_day_first_parts("_start_parts").isNull(), F.lit("bad_start"))
+        .when(F.col("_origin_id").isNull(), F.lit("bad_origin_id"))
+        .when(F.col("_dest_id").isNull(), F.lit("bad_dest_id"))
+        .when(F.col("_duration_parts").isNull(), F.lit("bad_duration"))
+        .otherwise(F.lit(VALID))
+    )
+
+
 def export_rule(duration_digits_only: bool = True) -> Column:
-    """First failing rule of a raw export row, or ``valid``."""
+    """First failing rule of a raw export row, or ``valid``, as a single
+    expression (for one-off use; ``with_export_rule`` parses each field
+    once)."""
     duration_ok = (
         C.duration_has_digit_shape("duration_text")
         if duration_digits_only
@@ -72,19 +112,19 @@ def export_rule(duration_digits_only: bool = True) -> Column:
 
 
 def with_export_rule(df: DataFrame, rule_col: str = "rule") -> DataFrame:
-    return df.withColumn(rule_col, export_rule())
+    """Rows with their first failing rule (or ``valid``) in ``rule_col``."""
+    return with_export_fields(df).withColumn(rule_col, rule_of_fields()).drop(*_FIELDS)
 
 
-def typed_trip_columns() -> list[Column]:
-    """The typed projection of a valid export row."""
-    start = C.parse_day_first("start_text")
-    seconds = C.duration_digit_seconds("duration_text")
+def _typed_from_fields() -> list[Column]:
+    start = C.timestamp_from_day_first_parts("_start_parts")
+    seconds = C.seconds_from_duration_parts("_duration_parts")
     return [
         F.col("period"),
-        C.parse_integer("user_id").alias("user_id"),
+        F.col("_user_id").alias("user_id"),
         start.alias("start_ts"),
-        C.parse_int("origin_id").alias("origin_id"),
-        C.parse_int("dest_id").alias("dest_id"),
+        F.col("_origin_id").alias("origin_id"),
+        F.col("_dest_id").alias("dest_id"),
         seconds.alias("duration_seconds"),
         C.plus_seconds(start, seconds).alias("end_ts"),
     ]
@@ -95,7 +135,8 @@ def valid_export_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     dest_id, duration_seconds, end_ts, plus the raw columns named in
     ``keep``.  Repeats are kept."""
     extra = [F.col(k).alias(f"raw_{k}" if k in _TYPED_NAMES else k) for k in keep]
-    return raw.where(export_rule() == VALID).select(*typed_trip_columns(), *extra)
+    fields = with_export_fields(raw)
+    return fields.where(rule_of_fields() == VALID).select(*_typed_from_fields(), *extra)
 
 
 _TYPED_NAMES = {"user_id", "origin_id", "dest_id", "period"}
@@ -156,9 +197,9 @@ def rule_counts(ruled: DataFrame, rules: Sequence[str] = (*EXPORT_RULES, VALID),
 
 def validation_report(raw: DataFrame) -> DataFrame:
     """How many raw rows fall under each rule, including ``valid``."""
-    return rule_counts(raw.select(export_rule().alias("rule")))
+    return rule_counts(with_export_rule(raw).select("rule"))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Invalid raw rows with the first rule they fail."""
-    return raw.select(*EXPORT_COLUMNS, export_rule().alias("rule")).where(F.col("rule") != VALID)
+    return with_export_rule(raw.select(*EXPORT_COLUMNS)).where(F.col("rule") != VALID)

@@ -19,7 +19,7 @@ from tripforge.session import run_dir
 from tripforge.sources import sinks
 from tripforge.sources.export_csv import export_file_report as file_report
 from tripforge.sources.export_csv import parse_export_lines
-from tripforge.sources.tables import read_table
+from tripforge.sources.tables import read_table, spread_input
 
 EXPORT = "trip_export"
 LINES = "export_lines"
@@ -27,7 +27,7 @@ KEY = trips.TRIP_KEY
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, EXPORT)
+    return spread_input(read_table(spark, data_dir, EXPORT))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def import_clean_trips(raw: DataFrame, out_dir: str, provenance: tuple[str, ...]
     ``provenance`` columns), ``final/`` the clean trips, checked after the
     write.  Returns the written final table."""
     spark = raw.sparkSession
-    ruled = raw.withColumn("rule", validate.export_rule())
+    ruled = validate.with_export_rule(raw)
     sinks.write_table(
         ruled.where(F.col("rule") != validate.VALID).select(*provenance, *validate.EXPORT_COLUMNS, "rule"),
         f"{out_dir}/rejected",
@@ -256,7 +256,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_export_lines(read_table(spark, data_dir, LINES))
+    return parse_export_lines(spread_input(read_table(spark, data_dir, LINES)))
 
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def import_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole import from the export files: malformed lines are reported with
     file and line, well-formed rows are cleaned into the final table."""
     out = run_dir(spark, "import_export_files")
-    parsed = parse_export_lines(read_table(spark, data_dir, LINES))
+    parsed = parse_export_lines(spread_input(read_table(spark, data_dir, LINES)))
     sinks.write_table(
         parsed.where("malformed").select("file_name", "line_no", "n_fields"), f"{out}/malformed"
     )

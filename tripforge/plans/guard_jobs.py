@@ -203,7 +203,7 @@ def import_month_into_final(spark: SparkSession, data_dir: str) -> DataFrame:
     touch, so a clean trip is refused exactly when its start lies inside a
     stored trip of its user, and all others are appended."""
     out = run_dir(spark, "import_month_into_final")
-    clean = export_jobs.import_clean_trips(read_table(spark, data_dir, export_jobs.EXPORT), f"{out}/clean")
+    clean = export_jobs.import_clean_trips(export_jobs._raw(spark, data_dir), f"{out}/clean")
     stored = _stored(spark, data_dir)
     hit = guard.start_conflicts(clean.select(*KEY), stored)
     judged = clean.join(hit.withColumn("_hit", F.lit(True)), list(KEY), "left").select(

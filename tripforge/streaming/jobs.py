@@ -46,7 +46,7 @@ def start_export_validation(stream: DataFrame, out_dir: str, checkpoint: str, tr
     counts of each batch to ``counts/``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ruled = sinks.materialize(batch.withColumn("rule", validate.export_rule()))
+        ruled = sinks.materialize(validate.with_export_rule(batch))
         ruled.where(F.col("rule") != validate.VALID).write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/quarantine", batch_id)
         )
@@ -185,7 +185,7 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(validate.export_rule() == validate.VALID).select(*validate.EXPORT_COLUMNS)
+        valid = validate.with_export_rule(batch).where(F.col("rule") == validate.VALID).select(*validate.EXPORT_COLUMNS)
         staged = sinks.materialize(valid.withColumn("user_group", _user_group_raw()))
         staged.write.mode("overwrite").partitionBy("user_group").parquet(_batch_path(f"{out_dir}/staging", batch_id))
         touched = staged.select("user_group").distinct()
