@@ -68,6 +68,71 @@ def with_prior_max(
     )
 
 
+def with_neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    prev_value: Column | None = None,
+    next_value: Column | None = None,
+    prev_out: str = "_prev",
+    next_out: str = "_next",
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Add ``prev_out`` = ``prev_value`` of the previous row and ``next_out``
+    = ``next_value`` of the next row of the same key in ``order`` (a
+    timestamp, unique per key); null at a key's first or last row.
+
+    ``lag`` and ``lead`` run per (key, bucket).  Across a bucket boundary
+    the neighbour is the last row of the nearest earlier non-empty bucket
+    (or the first row of the nearest later one): each bucket contributes
+    its two edge values (``max_by``/``min_by``, combined map-side), a window
+    over the buckets of a key shifts them by one, and the result is joined
+    back on (key, bucket).
+    """
+    b = df.withColumn(BUCKET, time_bucket(order, bucket_seconds))
+    w = W.partitionBy(*keys, BUCKET).orderBy(order)
+    over_buckets = W.partitionBy(*keys).orderBy(BUCKET)
+    local, edges, shifted, out = [], [], [], []
+    if prev_value is not None:
+        wrapped = F.struct(prev_value.alias("v"))
+        local.append(F.lag(wrapped).over(w).alias("_lag"))
+        edges.append(F.max_by(wrapped, F.col(order)).alias("_last"))
+        shifted.append(F.lag("_last").over(over_buckets).alias("_from_prev"))
+        out.append(F.coalesce(F.col("_lag"), F.col("_from_prev")).getField("v").alias(prev_out))
+    if next_value is not None:
+        wrapped = F.struct(next_value.alias("v"))
+        local.append(F.lead(wrapped).over(w).alias("_lead"))
+        edges.append(F.min_by(wrapped, F.col(order)).alias("_first"))
+        shifted.append(F.lead("_first").over(over_buckets).alias("_from_next"))
+        out.append(F.coalesce(F.col("_lead"), F.col("_from_next")).getField("v").alias(next_out))
+    b = b.select("*", *local)
+    summary = b.groupBy(*keys, BUCKET).agg(*edges).select(*keys, BUCKET, *shifted)
+    joined = b.join(summary, [*keys, BUCKET], "inner")
+    return joined.select(*df.columns, BUCKET, *out).drop(BUCKET)
+
+
+def with_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: str = "_position",
+    bucket_seconds: int = DAY_SECONDS,
+    keep_bucket: bool = False,
+) -> DataFrame:
+    """Add ``out`` = 1-based position of the row among the rows of its key
+    in ``order`` (a timestamp, unique per key): rows of the key in earlier
+    buckets (a running sum over per-bucket counts) plus the row number
+    within its own bucket."""
+    b = df.withColumn(BUCKET, time_bucket(order, bucket_seconds))
+    counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    earlier = W.partitionBy(*keys).orderBy(BUCKET).rowsBetween(W.unboundedPreceding, -1)
+    offsets = counts.select(*keys, BUCKET, F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset"))
+    in_bucket = W.partitionBy(*keys, BUCKET).orderBy(order)
+    b = b.join(offsets, [*keys, BUCKET], "inner")
+    b = b.withColumn(out, F.col("_offset") + F.row_number().over(in_bucket)).drop("_offset")
+    return b if keep_bucket else b.drop(BUCKET)
+
+
 def with_islands(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),
@@ -246,14 +311,11 @@ def first_member(
     inside it, as ``next_start``, ``next_end`` and ``next_<carry>``.
 
     The earliest start after ``start`` is simply the next interval in start
-    order, and if it starts inside this one it belongs to the same island,
-    so a ``lead`` within each island is exact and each island is one small
-    window partition.
+    order, found with ``with_neighbours`` (bucketed, so a hot key is split
+    over many tasks); it is reported when it starts inside this one.
     """
-    isl = with_islands(df, keys, start, end, "_island", bucket_seconds)
-    w = W.partitionBy(*keys, "_island").orderBy(start)
-    nxt = F.lead(F.struct(F.col(start).alias("s"), F.col(end).alias("e"), *[F.col(c).alias(c) for c in carry])).over(w)
-    isl = isl.withColumn("_next", nxt)
+    nxt = F.struct(F.col(start).alias("s"), F.col(end).alias("e"), *[F.col(c).alias(c) for c in carry])
+    isl = with_neighbours(df, keys, start, next_value=nxt, next_out="_next", bucket_seconds=bucket_seconds)
     inside = F.col("_next.s") <= F.col(end)
     return isl.select(
         *[c for c in df.columns],

@@ -11,8 +11,11 @@
   destination if that end is not before its own and not after ``as_of``, and
   the second is dropped either way.
 
-All three work per island (see ``intervals.with_islands``): rows of
-different islands never interact, so islands are the unit of partitioning.
+Rows of different islands (see ``intervals.with_islands``) never interact.
+The transitive merge groups by island with map-side partial aggregates;
+the pairwise merge needs only each trip's neighbours and its position in
+its run, computed per (key, day bucket); the anchored merge is a fold per
+island.
 Input must have non-null keys and starts, unique (keys, start), and
 ``end >= start``.
 """
@@ -25,10 +28,9 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripforge.operators.intervals import DAY_SECONDS, with_islands
+from tripforge.operators.intervals import BUCKET, DAY_SECONDS, with_islands, with_neighbours, with_position, with_prior_max
 from tripforge.operators.sequential import fold_groups
 
 ISLAND = "_island"
@@ -89,19 +91,27 @@ def merge_pairwise(
         limit = as_of
     else:
         limit = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    isl = with_islands(df, keys, start, end, ISLAND, bucket_seconds)
-    by_start = W.partitionBy(*keys, ISLAND).orderBy(start)
-    prev_end = F.lag(end).over(by_start)
-    isl = isl.withColumn("_run_break", prev_end.isNull() | (F.col(start) > prev_end))
-    isl = isl.withColumn(
-        "_run",
-        F.sum(F.col("_run_break").cast("int")).over(by_start.rowsBetween(W.unboundedPreceding, 0)),
-    )
-    in_run = W.partitionBy(*keys, ISLAND, "_run").orderBy(start)
-    isl = isl.withColumn("_pos", F.row_number().over(in_run)).withColumn(
-        "_partner", F.lead(F.struct(F.col(end).alias("_e"), *[F.col(c) for c in carry])).over(in_run)
+    # Runs: a trip continues the run of the trip just before it (in start
+    # order) when it starts no later than that trip's end.
+    nb = with_neighbours(
+        df, keys, start,
+        prev_value=F.col(end),
+        next_value=F.struct(F.col(start).alias("_s"), F.col(end).alias("_e"), *[F.col(c) for c in carry]),
+        prev_out="_prev_end", next_out="_next", bucket_seconds=bucket_seconds,
     )
-    firsts = isl.where(F.col("_pos") % 2 == 1)
+    nb = nb.withColumn("_run_break", F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")))
+    # The next trip is the partner when it continues this trip's run.
+    nb = nb.withColumn(
+        "_partner", F.when(F.col("_next._s") <= F.col(end), F.col("_next"))
+    ).drop("_next", "_prev_end")
+    # Position in the run = position in the key minus the position of the
+    # run's first trip (the greatest opener position so far); odd positions
+    # are the first of a pair.
+    pos = with_position(nb, keys, start, "_pos", bucket_seconds, keep_bucket=True)
+    pos = with_prior_max(
+        pos, keys, [F.col(start)], F.when(F.col("_run_break"), F.col("_pos")), "_run_first", inclusive=True
+    ).drop(BUCKET)
+    firsts = pos.where((F.col("_pos") - F.col("_run_first")) % 2 == 0)
     takes = (
         F.col("_partner").isNotNull()
         & (F.col(end) <= F.col("_partner._e"))
