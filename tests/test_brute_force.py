@@ -255,3 +255,18 @@ def test_resolve_duplicates_keeps_second(spark):
         group = sorted([r for r in rows if r[0] == k], key=lambda r: (r[2] is None, r[2] if r[2] is not None else 0, r[1]))
         want[k] = group[min(1, len(group) - 1)]
     assert {r.k: (r.k, r.id, r.v) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_anchored_merge_across_small_batches(spark, seed):
+    # Seven-row Arrow batches: islands and open anchors straddle batch edges.
+    rows = _trips(seed)
+    df = spark.createDataFrame(rows, TRIP_SCHEMA)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = _collect(merge.merge_anchored(df, bucket_seconds=HOUR), FINAL)
+    finally:
+        spark.conf.set(key, before)
+    assert got == brute_anchored(rows)

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.operators.intervals import BUCKET, DAY_SECONDS, with_islands, with_neighbours, with_position, with_prior_max
-from tripforge.operators.sequential import fold_groups
+from tripforge.operators.sequential import scan_groups
 
 ISLAND = "_island"
 
@@ -122,27 +122,55 @@ def merge_pairwise(
     return firsts.select(*_ordered(df, cols))
 
 
-def _anchored_fold(start: str, end: str):
-    def fold(pdf: pd.DataFrame, group_start: np.ndarray) -> pd.DataFrame:
-        s = pdf[start].to_numpy(dtype="datetime64[ns]").view("int64")
-        e = pdf[end].to_numpy(dtype="datetime64[ns]").view("int64")
-        n = len(pdf)
-        anchor = np.zeros(n, dtype=bool)
+def _ns(series: pd.Series) -> np.ndarray:
+    return series.to_numpy(dtype="datetime64[ns]").view("int64")
+
+
+def _anchored_step(end: str, start: str):
+    """One batch of the anchored fold.  State: the open anchor (a one-row
+    frame), its original end and its extended end."""
+
+    def step(pdf: pd.DataFrame, group_start: np.ndarray, state):
+        s, e = _ns(pdf[start]), _ns(pdf[end])
+        carried, original_end, carried_ext = state if state is not None else (None, None, None)
         ext = e.copy()
+        anchors: list[int] = []
         current = -1
-        original_end = 0
-        for i in range(n):
-            if group_start[i] or s[i] > original_end:
+        for i in range(len(pdf)):
+            if group_start[i] or original_end is None or s[i] > original_end:
+                anchors.append(i)
                 current = i
                 original_end = e[i]
-                anchor[i] = True
+            elif current == -1:
+                carried_ext = max(carried_ext, e[i])
             elif e[i] > ext[current]:
                 ext[current] = e[i]
-        out = pdf.loc[anchor].copy()
-        out[end] = pd.to_datetime(ext[anchor])
-        return out.drop(columns=[ISLAND]).reset_index(drop=True)
-
-    return fold
+        pieces = []
+        if current == -1:
+            new_state = (carried, original_end, carried_ext)
+        else:
+            if carried is not None:
+                pieces.append(_with_end(carried, end, [carried_ext]))
+            closed = anchors[:-1]
+            if closed:
+                pieces.append(_with_end(pdf.iloc[closed], end, ext[closed]))
+            new_state = (pdf.iloc[[current]].reset_index(drop=True), original_end, ext[current])
+        out = pd.concat(pieces, ignore_index=True) if pieces else pdf.iloc[:0]
+        return out.drop(columns=[ISLAND]), new_state
+
+    def finish(state):
+        if state is None or state[0] is None:
+            return None
+        carried, _, carried_ext = state
+        return _with_end(carried, end, [carried_ext]).drop(columns=[ISLAND])
+
+    return step, finish
+
+
+def _with_end(rows: pd.DataFrame, end: str, ends) -> pd.DataFrame:
+    out = rows.reset_index(drop=True).copy()
+    out[end] = pd.to_datetime(np.asarray(ends, dtype="int64"))
+    return out
 
 
 def merge_anchored(
@@ -155,6 +183,8 @@ def merge_anchored(
     """Anchored merge.  The next anchor after an anchor is the first trip
     starting after its original end; every island's first trip is an
     anchor, so the chain is followed within each island by a sequential
-    fold (one pass, linear in the island's size)."""
+    scan in start order whose state is only the open anchor: an island of
+    any size streams through in batch-sized memory."""
     isl = with_islands(df, keys, start, end, ISLAND, bucket_seconds)
-    return fold_groups(isl, [*keys, ISLAND], [start], _anchored_fold(start, end), df.schema)
+    step, finish = _anchored_step(end, start)
+    return scan_groups(isl, [*keys, ISLAND], [start], step, finish, df.schema)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Fold = Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
+Step = Callable[[pd.DataFrame, np.ndarray, object], tuple[pd.DataFrame, object]]
+Finish = Callable[[object], pd.DataFrame | None]
 
 
 def _group_starts(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
@@ -65,3 +67,43 @@ def fold_groups(
             yield fold(pending, _group_starts(pending, group_cols))
 
     return ordered.mapInPandas(run, schema)
+
+
+def scan_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    step: Step,
+    finish: Finish,
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply a fold whose state is small and carried from row to row.
+
+    ``step(pdf, group_start, state)`` gets each Arrow batch of rows sorted
+    by (group, order), with ``group_start`` marking rows that begin a group
+    (also across batch edges), and returns the finished output rows and the
+    state to carry; ``finish(state)`` returns what is left after the last
+    batch.  Unlike ``fold_groups`` no group is ever held whole, so a group
+    of any size streams through its task in batch-sized memory.
+    """
+    group_cols = list(group_cols)
+    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: object = None
+        last_key: tuple | None = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            starts = _group_starts(pdf, group_cols)
+            if last_key is not None:
+                starts[0] = tuple(pdf[c].iloc[0] for c in group_cols) != last_key
+            last_key = tuple(pdf[c].iloc[-1] for c in group_cols)
+            out, state = step(pdf, starts, state)
+            if len(out):
+                yield out
+        rest = finish(state)
+        if rest is not None and len(rest):
+            yield rest
+
+    return ordered.mapInPandas(run, schema)
