@@ -270,3 +270,19 @@ def test_anchored_merge_across_small_batches(spark, seed):
     finally:
         spark.conf.set(key, before)
     assert got == brute_anchored(rows)
+
+
+def test_admit_rows_across_small_batches(spark):
+    # Five-row Arrow batches: accepted spans are carried across batch edges.
+    stored = _trips(11, n=80)
+    arrivals = _arrivals(1)
+    schema = "arrival bigint, period string, user_id bigint, start_ts timestamp_ntz, origin_id int, dest_id int, end_ts timestamp_ntz"
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5")
+    try:
+        got = guard.admit_rows(spark.createDataFrame(arrivals, schema), spark.createDataFrame(stored, TRIP_SCHEMA), bucket_seconds=HOUR)
+        result = {r.arrival: (r.accepted, r.reason) for r in got.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert result == brute_admit(arrivals, stored)

@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tripforge.operators.constraints import KEY, any_null, ends_before_start, key_violations
 from tripforge.operators.intervals import DAY_SECONDS, point_in_interval_join, with_islands
-from tripforge.operators.sequential import fold_groups
+from tripforge.operators.sequential import scan_groups
 
 REASONS = ("overlap", "null", "end_before_start", "key")
 TRIP_COLUMNS = ("period", "user_id", "start_ts", "origin_id", "dest_id", "end_ts")
@@ -133,7 +133,9 @@ def reason_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def _admit_fold(pdf: pd.DataFrame, group_start: np.ndarray) -> pd.DataFrame:
+def _admit_step(pdf: pd.DataFrame, group_start: np.ndarray, state) -> tuple[pd.DataFrame, object]:
+    """One batch of the per-row guard.  State: the starts and ends of the
+    rows accepted so far in the current group (island)."""
     n = len(pdf)
     s = pdf["start_ts"].to_numpy(dtype="datetime64[ns]").view("int64")
     e_raw = pdf["end_ts"]
@@ -144,8 +146,7 @@ def _admit_fold(pdf: pd.DataFrame, group_start: np.ndarray) -> pd.DataFrame:
     stored_key = pdf["_stored_key"].to_numpy(dtype=bool)
     accepted = np.zeros(n, dtype=bool)
     reason = np.empty(n, dtype=object)
-    acc_s: list[int] = []
-    acc_e: list[int] = []
+    acc_s, acc_e = state if state is not None else ([], [])
     for i in range(n):
         if group_start[i]:
             acc_s, acc_e = [], []
@@ -170,7 +171,8 @@ def _admit_fold(pdf: pd.DataFrame, group_start: np.ndarray) -> pd.DataFrame:
             reason[i] = None
             acc_s.append(si)
             acc_e.append(e[i])
-    return pd.DataFrame({"arrival": pdf["arrival"].to_numpy(), "accepted": accepted, "reason": reason})
+    out = pd.DataFrame({"arrival": pdf["arrival"].to_numpy(), "accepted": accepted, "reason": reason})
+    return out, (acc_s, acc_e)
 
 
 ADMIT_SCHEMA = StructType(
@@ -195,8 +197,8 @@ def admit_rows(
     Tests against the stored rows are set-based joins.  Acceptance among
     incoming rows is sequential, but an incoming row can only be affected by
     an earlier accepted row that contains its start, and such rows lie in
-    the same island of incoming spans; so the fold runs per (user, island),
-    each a small group, in parallel.  Rows with a null user or start can
+    the same island of incoming spans; so the scan runs per (user, island),
+    in parallel, carrying only the accepted spans of the current island.  Rows with a null user or start can
     never be accepted or affect others and are judged without the fold.
     """
     cols = [order, "user_id", "start_ts", "origin_id", "dest_id", "end_ts"]
@@ -208,7 +210,7 @@ def admit_rows(
     flagged = _flags(keyed, order, {"_stored_hit": stored_hit, "_stored_key": stored_key})
     spans = flagged.withColumn("_span_end", F.greatest(F.col("start_ts"), F.col("end_ts")))
     isl = with_islands(spans, ("user_id",), "start_ts", "_span_end", "_island", bucket_seconds).drop("_span_end")
-    folded = fold_groups(isl, ["user_id", "_island"], [order], _admit_fold, ADMIT_SCHEMA)
+    folded = scan_groups(isl, ["user_id", "_island"], [order], _admit_step, lambda state: None, ADMIT_SCHEMA)
     unkeyed = rows.where(any_null(KEY)).select(
         F.col(order).alias("arrival"), F.lit(False).alias("accepted"), F.lit("null").alias("reason")
     )

@@ -1,13 +1,12 @@
-"""Sequential folds over small ordered groups, distributed by group.
+"""Sequential scans over ordered groups, distributed by group.
 
 Some rules are inherently sequential: whether a row survives depends on which
 earlier rows survived (the anchored merge, the per-row insert guard).  Such
 rules only ever relate rows of one group (an island of overlapping trips),
 so the data is hash-partitioned by group, sorted within each partition by
-(group, order), and a vectorised pandas fold walks each partition once.
-Groups are never collected to the driver, and a partition streams through
-in Arrow batches; only the rows of the one group that straddles a batch
-boundary are held back until the group is complete.
+(group, order), and a pandas scan walks each partition once in Arrow
+batches, carrying a small state from batch to batch.  Groups are never
+collected to the driver or held whole in a worker.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-Fold = Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
 Step = Callable[[pd.DataFrame, np.ndarray, object], tuple[pd.DataFrame, object]]
 Finish = Callable[[object], pd.DataFrame | None]
 
@@ -35,40 +33,6 @@ def _group_starts(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
     return starts
 
 
-def fold_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    fold: Fold,
-    schema: StructType | str,
-) -> DataFrame:
-    """Apply ``fold(pdf, group_start)`` to runs of whole groups.
-
-    ``pdf`` holds complete groups sorted by (group, order); ``group_start``
-    marks each group's first row.  Group columns must be non-null.
-    """
-    group_cols = list(group_cols)
-    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: pd.DataFrame | None = None
-        for pdf in batches:
-            if pending is not None and len(pending):
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            if len(pdf) == 0:
-                continue
-            starts = _group_starts(pdf, group_cols)
-            last = int(np.flatnonzero(starts)[-1])
-            pending = pdf.iloc[last:].reset_index(drop=True)
-            if last > 0:
-                done = pdf.iloc[:last].reset_index(drop=True)
-                yield fold(done, starts[:last])
-        if pending is not None and len(pending):
-            yield fold(pending, _group_starts(pending, group_cols))
-
-    return ordered.mapInPandas(run, schema)
-
-
 def scan_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -83,8 +47,8 @@ def scan_groups(
     by (group, order), with ``group_start`` marking rows that begin a group
     (also across batch edges), and returns the finished output rows and the
     state to carry; ``finish(state)`` returns what is left after the last
-    batch.  Unlike ``fold_groups`` no group is ever held whole, so a group
-    of any size streams through its task in batch-sized memory.
+    batch.  No group is ever held whole, so a group of any size streams
+    through its task in memory of one batch plus the state.
     """
     group_cols = list(group_cols)
     ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
