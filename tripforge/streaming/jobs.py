@@ -186,9 +186,13 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = validate.with_export_rule(batch).where(F.col("rule") == validate.VALID).select(*validate.EXPORT_COLUMNS)
-        staged = sinks.materialize(valid.withColumn("user_group", _user_group_raw()))
-        staged.write.mode("overwrite").partitionBy("user_group").parquet(_batch_path(f"{out_dir}/staging", batch_id))
-        touched = staged.select("user_group").distinct()
+        # The batch's staging folder is its durable copy: it is written once
+        # (replaced whole on a replay) and everything after reads it back.
+        batch_dir = _batch_path(f"{out_dir}/staging", batch_id)
+        valid.withColumn("user_group", _user_group_raw()).write.mode("overwrite").partitionBy("user_group").parquet(
+            batch_dir
+        )
+        touched = _read_or_empty(spark, batch_dir, "user_group int").select("user_group").distinct()
         all_staged = spark.read.parquet(f"{out_dir}/staging").where(F.col(BATCH) <= batch_id)
         affected = all_staged.join(touched, "user_group", "left_semi").drop(BATCH, "user_group")
         clean = trips.clean_trips(affected).withColumn("user_group", _user_group())
