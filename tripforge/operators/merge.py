@@ -14,8 +14,8 @@
 Rows of different islands (see ``intervals.with_islands``) never interact.
 The transitive merge groups by island with map-side partial aggregates;
 the pairwise merge needs only each trip's neighbours and its position in
-its run, computed per (key, day bucket); the anchored merge is a fold per
-island.
+its run, computed per (key, day bucket) with one small per-bucket summary;
+the anchored merge is a scan per island.
 Input must have non-null keys and starts, unique (keys, start), and
 ``end >= start``.
 """
@@ -28,9 +28,10 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripforge.operators.intervals import BUCKET, DAY_SECONDS, with_islands, with_neighbours, with_position, with_prior_max
+from tripforge.operators.intervals import BUCKET, DAY_SECONDS, time_bucket, with_islands
 from tripforge.operators.sequential import scan_groups
 
 ISLAND = "_island"
@@ -91,27 +92,57 @@ def merge_pairwise(
         limit = as_of
     else:
         limit = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    # Runs: a trip continues the run of the trip just before it (in start
-    # order) when it starts no later than that trip's end.
-    nb = with_neighbours(
-        df, keys, start,
-        prev_value=F.col(end),
-        next_value=F.struct(F.col(start).alias("_s"), F.col(end).alias("_e"), *[F.col(c) for c in carry]),
-        prev_out="_prev_end", next_out="_next", bucket_seconds=bucket_seconds,
+    b = df.withColumn(BUCKET, time_bucket(start, bucket_seconds))
+    in_bucket = W.partitionBy(*keys, BUCKET).orderBy(start)
+    nxt = F.struct(F.col(start).alias("_s"), F.col(end).alias("_e"), *[F.col(c) for c in carry])
+    # Per row, from its own bucket: previous end, next trip, row number, and
+    # whether it breaks the run (starts after the previous trip's end).
+    b = (
+        b.withColumn("_lag_end", F.lag(end).over(in_bucket))
+        .withColumn("_lead", F.lead(nxt).over(in_bucket))
+        .withColumn("_rn", F.row_number().over(in_bucket))
+    )
+    local_break = F.col(start) > F.col("_lag_end")
+    # Per (key, bucket): first start, last end, first trip, size and the
+    # last row number that breaks a run inside the bucket.  A window over
+    # the buckets of each key (a small table) turns these into what each
+    # bucket needs from the buckets before and after it.
+    summary = b.groupBy(*keys, BUCKET).agg(
+        F.min(start).alias("_first_start"),
+        F.max_by(F.col(end), F.col(start)).alias("_last_end"),
+        F.min_by(nxt, F.col(start)).alias("_first"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.when(local_break, F.col("_rn"))).alias("_local_last_break"),
+    )
+    over = W.partitionBy(*keys).orderBy(BUCKET)
+    summary = (
+        summary.withColumn("_prev_last_end", F.lag("_last_end").over(over))
+        .withColumn("_next_first", F.lead("_first").over(over))
+        .withColumn(
+            "_offset", F.coalesce(F.sum("_rows").over(over.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+        )
+    )
+    first_breaks = F.col("_prev_last_end").isNull() | (F.col("_first_start") > F.col("_prev_last_end"))
+    last_break_pos = F.col("_offset") + F.coalesce(
+        F.col("_local_last_break"), F.when(first_breaks, F.lit(1))
+    )
+    summary = summary.withColumn(
+        "_carry_break", F.max(last_break_pos).over(over.rowsBetween(W.unboundedPreceding, -1))
+    ).select(*keys, BUCKET, "_prev_last_end", "_next_first", "_offset", "_carry_break")
+    j = b.join(summary, [*keys, BUCKET], "inner")
+    prev_end = F.coalesce(F.col("_lag_end"), F.col("_prev_last_end"))
+    j = j.withColumn("_pos", F.col("_offset") + F.col("_rn")).withColumn(
+        "_break", prev_end.isNull() | (F.col(start) > prev_end)
+    )
+    upto = in_bucket.rowsBetween(W.unboundedPreceding, 0)
+    run_first = F.greatest(F.col("_carry_break"), F.max(F.when(F.col("_break"), F.col("_pos"))).over(upto))
+    j = j.withColumn("_run_first", run_first)
+    # The next trip is the partner when it continues this trip's run; odd
+    # positions in a run are the first of a pair.
+    partner = F.coalesce(F.col("_lead"), F.col("_next_first"))
+    firsts = j.where((F.col("_pos") - F.col("_run_first")) % 2 == 0).withColumn(
+        "_partner", F.when(partner.getField("_s") <= F.col(end), partner)
     )
-    nb = nb.withColumn("_run_break", F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")))
-    # The next trip is the partner when it continues this trip's run.
-    nb = nb.withColumn(
-        "_partner", F.when(F.col("_next._s") <= F.col(end), F.col("_next"))
-    ).drop("_next", "_prev_end")
-    # Position in the run = position in the key minus the position of the
-    # run's first trip (the greatest opener position so far); odd positions
-    # are the first of a pair.
-    pos = with_position(nb, keys, start, "_pos", bucket_seconds, keep_bucket=True)
-    pos = with_prior_max(
-        pos, keys, [F.col(start)], F.when(F.col("_run_break"), F.col("_pos")), "_run_first", inclusive=True
-    ).drop(BUCKET)
-    firsts = pos.where((F.col("_pos") - F.col("_run_first")) % 2 == 0)
     takes = (
         F.col("_partner").isNotNull()
         & (F.col(end) <= F.col("_partner._e"))

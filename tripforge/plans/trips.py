@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripforge.functions import columns as C
 from tripforge.operators import dedup, merge
 from tripforge.operators.validate import any_missing, valid_export_trips
+from tripforge.sources import sinks
 
 TRIP_KEY = ("user_id", "start_ts")
 FINAL_COLUMNS = ("period", "user_id", "start_ts", "origin_id", "dest_id", "end_ts")
@@ -65,9 +66,16 @@ def to_final(trips: DataFrame) -> DataFrame:
 
 
 def clean_trips(raw: DataFrame, method: str = "transitive", as_of: datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    """Raw export rows to each user's clean trips, one row per merged trip."""
-    trips = resolve_trip_duplicates(export_trips(raw))
-    return merge_trips(to_final(trips), method, as_of)
+    """Raw export rows to each user's clean trips, one row per merged trip.
+
+    The resolved trips are checkpointed (in the shared checkpoint folder)
+    before merging: every merge reads its input in more than one branch
+    (the rows, and a per-bucket summary joined back to them), and without
+    the cut each branch would scan and parse the export and shuffle the
+    duplicate resolution again.
+    """
+    trips = sinks.materialize(to_final(resolve_trip_duplicates(export_trips(raw))))
+    return merge_trips(trips, method, as_of)
 
 
 def literal_valid_rows(raw: DataFrame) -> DataFrame:
