@@ -286,3 +286,25 @@ def test_admit_rows_across_small_batches(spark):
     finally:
         spark.conf.set(key, before)
     assert result == brute_admit(arrivals, stored)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_anchored_merge_by_doubling(spark, seed):
+    # A scan limit of zero sends every island through pointer doubling.
+    rows = _trips(seed)
+    df = spark.createDataFrame(rows, TRIP_SCHEMA)
+    got = merge.merge_anchored(df, bucket_seconds=HOUR, scan_limit=0)
+    assert _collect(got, FINAL) == brute_anchored(rows)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_next_start_after(spark, seed):
+    rows = _trips(seed)
+    df = spark.createDataFrame(rows, TRIP_SCHEMA)
+    got = {(r.user_id, r.start_ts): r.nxt for r in intervals.with_next_start_after(df, ["user_id"], "start_ts", "end_ts", "nxt", HOUR).collect()}
+    want = {}
+    for trips in _by_user(rows).values():
+        for t in trips:
+            later = [u[2] for u in trips if u[2] > t[5]]
+            want[(t[1], t[2])] = min(later) if later else None
+    assert got == want

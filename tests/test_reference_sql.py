@@ -60,3 +60,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} not present")
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_anchored_merge_by_doubling_matches_reference_sql(spark, data_root, folder):
+    """The pointer-doubling path for large islands, forced on every island."""
+    from tripforge.operators import merge
+    from tripforge.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} not present")
+    got = merge.merge_anchored(read_table(spark, data_dir, "trip_log"), scan_limit=0)
+    assert_same(got, R.MERGE_ANCHORED_SQL, data_dir)

@@ -133,6 +133,42 @@ def with_position(
     return b if keep_bucket else b.drop(BUCKET)
 
 
+def with_next_start_after(
+    df: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    out: str,
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Add ``out`` = the earliest ``start`` of the same key that is strictly
+    after this row's ``end`` (null if none): an as-of lookup.
+
+    Starts (candidates) and ends (probes) of a key are merged into one time
+    line; a probe's answer is the least candidate after it.  Per (key,
+    bucket) a window takes the least later candidate inside the bucket, and
+    the least candidate of all later buckets comes from a window over the
+    per-bucket minima (a table of one row per key and bucket), so a hot key
+    is split over many tasks.
+    """
+    cand = df.select(*keys, F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.col(start).alias("_cand"), F.lit(None).cast(df.schema[start].dataType).alias("_probe"))
+    probe = df.select(*keys, F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(df.schema[start].dataType).alias("_cand"), F.col(start).alias("_probe"))
+    ev = cand.unionByName(probe).withColumn(BUCKET, time_bucket("_t", bucket_seconds))
+    per_bucket = ev.groupBy(*keys, BUCKET).agg(F.min("_cand").alias("_bucket_min"))
+    later_buckets = W.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, W.unboundedFollowing)
+    carry = per_bucket.select(*keys, BUCKET, F.min("_bucket_min").over(later_buckets).alias("_carry"))
+    # At one instant a candidate sorts before a probe, so a start equal to
+    # the end is not "after" it.
+    later_here = W.partitionBy(*keys, BUCKET).orderBy(F.col("_t"), F.col("_kind").desc()).rowsBetween(1, W.unboundedFollowing)
+    answered = (
+        ev.join(carry, [*keys, BUCKET], "inner")
+        .withColumn("_later", F.least(F.min("_cand").over(later_here), F.col("_carry")))
+        .where(F.col("_kind") == 0)
+        .select(*keys, F.col("_probe").alias(start), F.col("_later").alias(out))
+    )
+    return df.join(answered, [*keys, start], "left")
+
+
 def with_islands(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),

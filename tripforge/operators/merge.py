@@ -31,8 +31,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripforge.operators.intervals import BUCKET, DAY_SECONDS, time_bucket, with_islands
+from tripforge.operators.intervals import (
+    BUCKET,
+    DAY_SECONDS,
+    time_bucket,
+    with_islands,
+    with_next_start_after,
+    with_prior_max,
+)
 from tripforge.operators.sequential import scan_groups
+from tripforge.sources import sinks
 
 ISLAND = "_island"
 
@@ -204,18 +212,79 @@ def _with_end(rows: pd.DataFrame, end: str, ends) -> pd.DataFrame:
     return out
 
 
+# Islands with more trips than this are merged by pointer doubling instead of
+# a sequential scan, so no single task walks a very large island.
+ANCHORED_SCAN_LIMIT = 200_000
+
+
+def _anchor_starts_by_doubling(isl: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int) -> DataFrame:
+    """Starts of the anchors of the islands in ``isl`` (which carries
+    ``ISLAND`` and ``_island_end``), without walking any island in order.
+
+    The anchor after an anchor is the first trip starting after its
+    original end, a function ``f`` of the trip alone (``with_next_start_after``,
+    cut at the island's end).  The anchors of an island are its first trip
+    and its images under ``f``, ``f∘f``, ...  Jump tables ``J_k = f^(2^k)``
+    are built by joining the previous table with itself until every pointer
+    has left its island; then the island heads are expanded level by level
+    from the largest jump down, each level adding the images of the current
+    set under ``J_k``.  Each step is an equi-join on (key, start), checkpointed
+    to cut the lineage; the number of steps grows with the logarithm of the
+    longest anchor chain.
+    """
+    nxt = with_next_start_after(isl, keys, start, end, "_nxt", bucket_seconds)
+    level = sinks.materialize(
+        nxt.select(*keys, start, F.when(F.col("_nxt") <= F.col("_island_end"), F.col("_nxt")).alias("_p"))
+    )
+    levels = [level]
+    while levels[-1].where(F.col("_p").isNotNull()).limit(1).count() > 0:
+        a = levels[-1].alias("a")
+        b = levels[-1].alias("b")
+        cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a._p") == F.col(f"b.{start}")]
+        doubled = a.join(b, cond, "left").select(
+            *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{start}").alias(start), F.col("b._p").alias("_p")
+        )
+        levels.append(sinks.materialize(doubled))
+    anchors = isl.where(F.col(start) == F.col(ISLAND)).select(*keys, start)
+    for jump in reversed(levels[:-1]):
+        images = anchors.join(jump, [*keys, start]).where(F.col("_p").isNotNull()).select(*keys, F.col("_p").alias(start))
+        anchors = sinks.materialize(anchors.unionByName(images))
+    return anchors
+
+
 def merge_anchored(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),
     start: str = "start_ts",
     end: str = "end_ts",
     bucket_seconds: int = DAY_SECONDS,
+    scan_limit: int = ANCHORED_SCAN_LIMIT,
 ) -> DataFrame:
     """Anchored merge.  The next anchor after an anchor is the first trip
     starting after its original end; every island's first trip is an
-    anchor, so the chain is followed within each island by a sequential
-    scan in start order whose state is only the open anchor: an island of
-    any size streams through in batch-sized memory."""
-    isl = with_islands(df, keys, start, end, ISLAND, bucket_seconds)
+    anchor.  Islands of at most ``scan_limit`` trips follow the chain with a
+    sequential scan in start order whose state is only the open anchor;
+    larger islands find their anchors by pointer doubling
+    (``_anchor_starts_by_doubling``), and each anchor's end becomes the
+    greatest end among it and the trips up to the next anchor."""
+    # Labelled once and checkpointed: the sizes, the scan and the doubling
+    # all read it.
+    isl = sinks.materialize(with_islands(df, keys, start, end, ISLAND, bucket_seconds))
+    sizes = isl.groupBy(*keys, ISLAND).agg(F.count(F.lit(1)).alias("_island_rows"), F.max(end).alias("_island_end"))
+    big = sizes.where(F.col("_island_rows") > scan_limit).select(*keys, ISLAND, "_island_end")
     step, finish = _anchored_step(end, start)
-    return scan_groups(isl, [*keys, ISLAND], [start], step, finish, df.schema)
+    scanned = scan_groups(isl.join(big, [*keys, ISLAND], "left_anti"), [*keys, ISLAND], [start], step, finish, df.schema)
+    if big.limit(1).count() == 0:
+        return scanned
+    large = isl.join(big, [*keys, ISLAND], "inner")
+    anchor_starts = _anchor_starts_by_doubling(large, keys, start, end, bucket_seconds)
+    marked = large.join(anchor_starts.withColumn("_is_anchor", F.lit(True)), [*keys, start], "left").withColumn(
+        BUCKET, time_bucket(start, bucket_seconds)
+    )
+    owned = with_prior_max(
+        marked, keys, [F.col(start)], F.when(F.col("_is_anchor"), F.col(start)), "_anchor", inclusive=True
+    )
+    extended = owned.groupBy(*keys, F.col("_anchor").alias(start)).agg(F.max(end).alias("_ext"))
+    rows = large.join(anchor_starts, [*keys, start], "left_semi").join(extended, [*keys, start])
+    merged = rows.select(*_ordered(df, {end: F.col("_ext")}))
+    return scanned.unionByName(merged)
