@@ -44,6 +44,6 @@ def assert_same(spark_df, sql: str, data_dir: str) -> None:
     columns = list(spark_df.columns)
     assert list(want.columns) == columns, f"columns differ: {list(want.columns)} vs {columns}"
     g, w = rows(got, columns), rows(want, columns)
-    assert len(g) == len(w), f"row counts differ: spark {len(g)} vs reference {len(w)}"
+    assert len(g) == len(w), f"row counts differ: spark {len(g)} vs SQL {len(w)}"
     diff = [(a, b) for a, b in zip(g, w) if a != b]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin over at least ``min_partitions`` tasks (the
+    """Spread rows evenly over at least ``min_partitions`` tasks (the
     cluster's default parallelism) when the input has fewer splits.
 
     Parsing the raw export is CPU-bound per row.  A large table stored as a
