@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripforge.llm.sieve import may_hold, sieve
 from tripforge.llm.words import Words, grams, pieces, split_words
 from tripforge.sources.sinks import materialize
 
@@ -90,7 +91,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     picked = materialize(docs.mapInArrow(pick, "id long, phrase long"))
     recurring = picked.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("phrase")
-    phrases = picked.join(recurring, "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
+    phrases = materialize(picked.join(recurring, "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases")))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches):
@@ -112,7 +113,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             settled = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else new
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(value.view(np.int64), mask=settled)], ["id", "start", "value"])
 
-    windows = materialize(docs.join(phrases, "id").select("id", "text", "phrases").mapInArrow(locate, "id long, start int, value long"))
+    windows = materialize(may_hold(docs, sieve(phrases)).join(phrases, "id").select("id", "text", "phrases").mapInArrow(locate, "id long, start int, value long"))
     first = F.first("id").over(Window.partitionBy("value").orderBy("id"))
     later = windows.where("value is not null").withColumn("first", first).where("id > first").select("id", "start")
     return windows.where("value is null").select("id", "start").unionByName(later).groupBy("id").agg(F.collect_set("start").alias("starts"))
@@ -129,7 +130,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     others; rows that share an id are left to each other.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    repeated = repeated_windows(rows.where("id is not null and text is not null"), window)
+    repeated = materialize(repeated_windows(rows.where("id is not null and text is not null"), window))
+    words_of = sieve(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches):
@@ -145,8 +147,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             kept = np.cumsum(near[:-1]) == 0
             yield pa.RecordBatch.from_arrays([b.column("id"), *joined(words, kept)], ["id", "n_words", "n_removed", "kept"])
 
-    out = rows.join(repeated, "id", "left").select("id", "text", "starts").mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
-    return out.withColumnRenamed("id", id_col)
+    whole = may_hold(rows, words_of, hold=False).withColumn("starts", F.lit(None).cast("array<int>"))
+    parts = [r.select("id", "text", "starts").mapInArrow(cut, "id long, n_words long, n_removed long, kept string") for r in (whole, may_hold(rows, words_of).join(repeated, "id", "left"))]
+    return parts[0].unionByName(parts[1]).withColumnRenamed("id", id_col)
 
 
 def joined(words: Words, kept: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import components
+from tripforge.llm.sieve import may_hold, sieve
 from tripforge.llm.words import Words, grams, mix, pieces, split_words
 from tripforge.sources.sinks import materialize
 
@@ -73,6 +74,16 @@ class Frequencies:
         return sum((f[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 for f in self.flags)
 
 
+def packed(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their differences, byte by byte; most high
+    bytes are 0, which a compressed shuffle stores in next to nothing."""
+    return np.diff(ascending, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.int64)
+
+
 def count_shingles(rows: DataFrame, size: int, bits: int) -> Frequencies:
     """Count all shingles of all documents, in slices of the counters."""
     width = 1 << (bits - 8)
@@ -85,13 +96,13 @@ def count_shingles(rows: DataFrame, size: int, bits: int) -> Frequencies:
             # no counter more often than that.
             cell = cell[np.concatenate([np.ones(min(len(cell), FREQUENT + 1), bool), cell[FREQUENT + 1 :] != cell[: -FREQUENT - 1]])]
             edges = np.searchsorted(cell, np.arange(_SLICES + 1, dtype=np.int64) * width)
-            part = [cell[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)]
+            part = [packed(cell[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(part, pa.binary())], ["slice", "cells"])
 
     def flags(key: tuple, part: pa.Table) -> pa.Table:
         count = np.zeros(width, np.uint16)
         for c in part.column("cells"):
-            cell, n = np.unique(np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) - key[0].as_py() * width, return_counts=True)
+            cell, n = np.unique(unpacked(c.as_buffer()) - key[0].as_py() * width, return_counts=True)
             count[cell] = np.minimum(count[cell] + n, FREQUENT + 1)
         return pa.table({"slice": [key[0]], "shared": [np.packbits(count > 1).tobytes()], "frequent": [np.packbits(count > FREQUENT).tobytes()]})
 
@@ -130,7 +141,8 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             sizes = [pa.array([len(v.as_buffer()) // 8 for v in b.column(c)], pa.int64()) for c in ("x", "y")]
             yield pa.RecordBatch.from_arrays([b.column("a"), b.column("b"), pa.array(common, pa.int64()), *sizes], ["a", "b", "common", "n", "m"])
 
-    both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+    used = may_hold(sets, sieve(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node"), "node")
+    both = pairs.join(used.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").join(used.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     return both.select("a", "b", "x", "y").mapInArrow(count, "a long, b long, common long, n long, m long")
 
 
@@ -148,7 +160,7 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             other = grouped.select("key", F.col("node").alias("b"))
             pairs = grouped.select("key", F.col("node").alias("a")).join(other, "key").where("a < b").select("a", "b").distinct()
         union = F.col("n") + F.col("m") - F.col("common")
-        checked = materialize(compare(pairs, sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
+        checked = materialize(compare(materialize(pairs), sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
         found = checked.where("linked").select("a", "b")
         links = found if links is None else links.unionByName(found)
         if turn == ROUNDS or checked.where("not linked").isEmpty():
@@ -196,11 +208,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     indexed = materialize(rows.mapInArrow(index, "id long, n_shingles long, node long, keys array<long>, shingles binary"))
     documents = indexed.select("id", "n_shingles", "node")
     firsts = documents.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("first"))
-    # Equal sets are one node from here on.
-    entries = indexed.where("shingles is not null").join(firsts.select("node", F.col("first").alias("id")), ["node", "id"]).dropDuplicates(["node"])
-    keys = entries.select(F.explode("keys").alias("key"), "node")
-    links = similar_sets(keys, entries.select("node", "shingles"), percent)
-    named = links.join(firsts.select(F.col("node").alias("a"), F.col("first").alias("x")), "a").join(firsts.select(F.col("node").alias("b"), F.col("first").alias("y")), "b")
-    reached = components(named.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    classes = firsts.join(reached.withColumnRenamed("node", "first"), "first", "left").select("node", F.coalesce("component", "first").alias("class"))
+    # Equal sets are one node from here on, named by their smallest id.
+    named = indexed.where("size(keys) > 0").select("id", "node", "keys").join(firsts.withColumnRenamed("first", "id"), ["node", "id"])
+    keys = materialize(named.select(F.explode("keys").alias("key"), F.col("id").alias("node")))
+    links = similar_sets(keys, indexed.where("shingles is not null").select(F.col("id").alias("node"), "shingles"), percent)
+    reached = components(links).withColumnRenamed("node", "first")
+    classes = firsts.join(reached, "first", "left").select("node", F.coalesce("component", "first").alias("class"))
     return documents.join(classes, "node", "left").select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("class", "id")).alias("component_id"))
