@@ -36,7 +36,7 @@ FREQUENT = 16
 RUN = 3
 #: Rounds of comparisons with one set per key before all pairs that are left
 #: are compared.
-ROUNDS = 4
+ROUNDS = 2
 _SLICES = 256
 
 
@@ -146,19 +146,45 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(count, "a long, b long, common long, n long, m long")
 
 
+def shared_shingles(indexed: DataFrame) -> DataFrame:
+    """For each indexed set (``node``) its number of shingles that another
+    indexed set holds too."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            held = [np.frombuffer(s.as_buffer(), np.int64) for s in b.column("shingles")]
+            node = np.repeat(b.column("node").to_numpy(), [len(h) for h in held])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*held, np.zeros(0, np.int64)])), pa.array(node, pa.int64())], ["shingle", "node"])
+
+    sets = indexed.where("shingles is not null").select("node", "shingles")
+    own = sets.mapInArrow(rows, "shingle long, node long").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    total = sets.groupBy("node").agg((F.max(F.length("shingles")) / 8).cast("long").alias("n"))
+    return total.join(own, "node", "left").select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
 def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets such that sets of similarity ``percent`` or
-    more are connected; every link is verified."""
+    more are connected; every link is verified.
+
+    ``keys`` has key, node, the set's size ``n`` and how many of its shingles
+    are ``shared`` with any other indexed set: no two sets can have more in
+    common than the lower of these.
+    """
+    sizes = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    # What copies have in common stands under the most keys with the most
+    # sets, so the set they were made from is compared with them first.
+    central = keys.join(sizes, "key").groupBy("node").agg(F.sum("sets").alias("central"))
+    active = materialize(keys.join(central, "node").withColumn("class", F.col("node")))
     links = None
-    active = keys
     for turn in range(ROUNDS + 1):
-        held = active.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-        grouped = materialize(active.join(held.select("key", "low"), "key"))
+        held = active.groupBy("key").agg(F.max(F.struct("central", "node")).alias("top"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        grouped = materialize(active.join(held.select("key", F.col("top.node").alias("first")), "key"))
         if turn < ROUNDS:
-            pairs = grouped.where("node > low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+            pairs = grouped.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         else:
-            other = grouped.select("key", F.col("node").alias("b"))
-            pairs = grouped.select("key", F.col("node").alias("a")).join(other, "key").where("a < b").select("a", "b").distinct()
+            other = grouped.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("shared").alias("most"))
+            able = f"100 * least(shared, most) >= {percent} * (n + m - least(shared, most))"
+            pairs = grouped.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able}").select("a", "b").distinct()
         union = F.col("n") + F.col("m") - F.col("common")
         checked = materialize(compare(materialize(pairs), sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
         found = checked.where("linked").select("a", "b")
@@ -167,11 +193,13 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return links
         # Under a key with sets that are not linked to the first one, those
         # sets stay, and the linked ones that are near enough to one of them.
-        apart = checked.select(F.col("a").alias("low"), F.col("b").alias("node"), "distance", "linked")
-        seen = grouped.where("node > low").join(apart, ["low", "node"])
+        # Sets that are connected already need no comparison with each other.
+        apart = checked.withColumnsRenamed({"a": "first", "b": "node"})
+        seen = grouped.drop("class").where("node != first").join(apart, ["first", "node"])
         nearest = seen.where("not linked").groupBy("key").agg(F.min("distance").alias("nearest"))
         stays = ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (100 - percent) / 100 - 1e-9)
-        active = seen.join(nearest, "key").where(stays).select("key", "node")
+        active = seen.join(nearest, "key").where(stays).select("key", "node", "central", "n", "shared")
+        active = active.join(components(links), "node", "left").select("key", "node", "central", "n", "shared", F.coalesce("component", "node").alias("class"))
     return links
 
 
@@ -210,7 +238,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = documents.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("first"))
     # Equal sets are one node from here on, named by their smallest id.
     named = indexed.where("size(keys) > 0").select("id", "node", "keys").join(firsts.withColumnRenamed("first", "id"), ["node", "id"])
-    keys = materialize(named.select(F.explode("keys").alias("key"), F.col("id").alias("node")))
+    able = shared_shingles(indexed).where(100 * F.col("shared") >= percent * F.col("n"))
+    keys = materialize(named.join(able, "node").select(F.explode("keys").alias("key"), F.col("id").alias("node"), "n", "shared"))
     links = similar_sets(keys, indexed.where("shingles is not null").select(F.col("id").alias("node"), "shingles"), percent)
     reached = components(links).withColumnRenamed("node", "first")
     classes = firsts.join(reached, "first", "left").select("node", F.coalesce("component", "first").alias("class"))
