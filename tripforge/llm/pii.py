@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripforge.llm.sieve import may_hold, sieve
 from tripforge.sources.sinks import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -121,7 +122,10 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     found = find_entities(docs, id_col, text_col)
     terms = revealing_terms(found).groupBy("id").agg(*(F.array_join(F.array_sort(F.collect_set(F.when(F.col("action") == a, F.col("term")))), "|").alias(a) for a in ("generalised", "removed")))
-    rows = found.join(terms, "id", "left")
+    terms = materialize(terms)
+    words = sieve(terms)
+    plain = may_hold(found, words, hold=False).withColumns({"generalised": F.lit(None).cast("string"), "removed": F.lit(None).cast("string")})
+    rows = plain.unionByName(may_hold(found, words).join(terms, "id", "left"))
     for k, action in enumerate(("generalised", "removed"), len(KINDS)):
         pattern = rf"concat(r'(?iu)(?<!\p{{L}})(?:', {action}, r')(?!\p{{L}})')"
         rows = rows.withColumn(action, F.expr(f"if(coalesce({action}, '') = '', cast(array() as {SPAN}), filter({spans_of(pattern, action, k)}, x -> not exists(base, b -> b.start < x.end and x.start < b.end)))"))
