@@ -163,9 +163,16 @@ def parse_duration_seconds(c: ColumnOrName) -> Column:
     return F.when(F.coalesce(c.rlike(DURATION_GRAMMAR), F.lit(False)), total)
 
 
+# The longest day-time interval holds this many whole days.
+MAX_INTERVAL_DAYS = 106_751_990
+
+
 def seconds_to_interval(seconds: ColumnOrName) -> Column:
-    """Whole seconds to a day-time interval."""
-    return F.make_dt_interval(secs=_col(seconds).cast("decimal(18,6)"))
+    """Whole seconds to a day-time interval; null beyond its range."""
+    s = _col(seconds).cast("long")
+    rest = s % 86400
+    days = ((s - rest) / 86400).cast("long")
+    return F.when(F.abs(days) <= MAX_INTERVAL_DAYS, F.make_dt_interval(days=days.try_cast("int"), secs=rest.cast("decimal(18,6)")))
 
 
 def normalize_duration_units(c: ColumnOrName) -> Column:

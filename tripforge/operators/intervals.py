@@ -169,6 +169,28 @@ def with_next_start_after(
     return df.join(answered, [*keys, start], "left")
 
 
+def peak_open(df: DataFrame, keys: Sequence[str] = ("user_id",), start: str = "start_ts", end: str = "end_ts", bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Per key the number of intervals (``trips``), the most of them open at
+    one instant (``peak_open``, both ends included) and the earliest such
+    instant (``peak_ts``).
+
+    Starts and ends are counted per instant, then summed up within each time
+    bucket on top of the sums of earlier buckets, so a hot key is split over
+    many tasks.
+    """
+    events = df.select(*keys, F.explode(F.array(F.struct(F.col(start).alias("_t"), F.lit(1).alias("_s")), F.struct(F.col(end).alias("_t"), F.lit(0).alias("_s")))).alias("_e"))
+    at = events.groupBy(*keys, F.col("_e._t").alias("_t")).agg(F.sum("_e._s").alias("_opens"), F.sum(1 - F.col("_e._s")).alias("_closes"))
+    at = at.withColumn(BUCKET, time_bucket("_t", bucket_seconds))
+    change = F.col("_opens") - F.col("_closes")
+    earlier = W.partitionBy(*keys).orderBy(BUCKET).rowsBetween(W.unboundedPreceding, -1)
+    carried = at.groupBy(*keys, BUCKET).agg(F.sum(change).alias("_net")).select(*keys, BUCKET, F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_before"))
+    here = W.partitionBy(*keys, BUCKET).orderBy("_t").rowsBetween(W.unboundedPreceding, 0)
+    # An interval that ends at this instant is still open.
+    counted = at.join(carried, [*keys, BUCKET]).withColumn("_open", F.col("_before") + F.sum(change).over(here) + F.col("_closes"))
+    top = F.max(F.struct("_open", (-epoch_seconds("_t")).alias("_early"), "_t"))
+    return counted.groupBy(*keys).agg(F.sum("_opens").alias("trips"), top.alias("_top")).select(*keys, "trips", F.col("_top._open").alias("peak_open"), F.col("_top._t").alias("peak_ts"))
+
+
 def with_islands(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),
@@ -183,8 +205,8 @@ def with_islands(
     of all earlier intervals (touching intervals chain; nested ones stay).
 
     The island label is the start of the interval that opened it, so
-    (keys, island) identifies an island.  Keys must be non-null and starts
-    unique per key.
+    (keys, island) identifies an island.  Keys must be non-null; starts may
+    repeat.
 
     One window pass per (key, bucket) finds the *local* openers (ignoring
     earlier buckets).  A bucket summary of two numbers (its greatest end and
@@ -212,7 +234,8 @@ def with_islands(
     b = b.join(summary.select(*keys, BUCKET, "_carry_end", "_carry_open"), [*keys, BUCKET], "inner")
     prior = F.greatest(F.col("_carry_end"), F.col("_local_prior"))
     opens = prior.isNull() | (F.col(start) > prior)
-    upto = in_bucket.rowsBetween(W.unboundedPreceding, 0)
+    # Equal starts share a frame, and so a label, in whatever order they are sorted.
+    upto = in_bucket.rangeBetween(W.unboundedPreceding, W.currentRow)
     b = b.withColumn(island, F.greatest(F.col("_carry_open"), F.max(F.when(opens, F.col(start))).over(upto)))
     b = b.drop("_local_prior", "_carry_end", "_carry_open")
     return b if keep_bucket else b.drop(BUCKET)

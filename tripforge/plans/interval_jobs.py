@@ -129,6 +129,11 @@ def merge_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_anchored(_log(spark, data_dir))
 
 
+def anchored_merge_large_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anchored merge of a table whose overlaps chain over many days."""
+    return merge.merge_anchored(read_table(spark, data_dir, "dense_trips"))
+
+
 def merge_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_pairwise(_log(spark, data_dir), as_of=DEFAULT_AS_OF)
 
@@ -191,3 +196,20 @@ def publish_final_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     final table; nothing is written when a rule is broken."""
     rows = _log(spark, data_dir).select(*FINAL_COLUMNS)
     return sinks.publish(rows, f"{run_dir(spark, 'publish_final_trips')}/final")
+
+
+# Reports ----------------------------------------------------------------------
+
+
+def peak_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user the most trips under way at once: shared accounts have many,
+    and a person's account with many has faulty records."""
+    return intervals.peak_open(_log(spark, data_dir))
+
+
+def station_flows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips per pair of stations and month of their start, to plan
+    where bikes are needed.  Counted before the shuffle, so a busy station
+    costs no more than a quiet one."""
+    month = F.date_format("start_ts", "yyyyMM").alias("month")
+    return _stored(spark, data_dir).groupBy(month, "origin_id", "dest_id").agg(F.count("*").alias("trips"))

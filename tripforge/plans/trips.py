@@ -140,7 +140,7 @@ def stage_trips(raw: DataFrame, strict: bool = True) -> DataFrame:
         F.col("user_id").isNull()
         | F.col("origin_id").isNull()
         | F.col("dest_id").isNull()
-        | F.col("_seconds").isNull()
+        | C.seconds_to_interval("_seconds").isNull()
         | F.col("_bad_date")
     )
     if strict:

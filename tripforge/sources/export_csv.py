@@ -31,9 +31,9 @@ EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in EXPORT_C
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A ``;`` that is followed by an even number of double quotes up to the end
-# of the line lies outside any quoted field.
-FIELD_SEPARATOR = r';(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field with the ``;`` before it.  It is quoted only if a quote opens it and
+# another one closes it; any other quote is part of the text.
+FIELD = r'(?s);("[^"]*+(?:"(?!;|\z)[^"]*+)*+"(?=;|\z)|[^;]*+)'
 QUOTED_FIELD = r'(?s)\A"(.*)"\z'
 
 
@@ -48,7 +48,7 @@ def _strip_bom(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Array of a line's fields: quotes removed from quoted fields, unquoted
     empty fields as null."""
-    raw = F.split(line, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(f.rlike(QUOTED_FIELD), F.regexp_extract(f, QUOTED_FIELD, 1)).when(f != "", f),

@@ -8,7 +8,6 @@ pushdown reach the scan because all later work is declarative.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,22 +17,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over at least ``min_partitions`` tasks (the
-    cluster's default parallelism) when the input has fewer splits.
-
-    Parsing the raw export is CPU-bound per row.  A large table stored as a
-    few unsplittable files (one Parquet row group each) would otherwise be
-    parsed by a few tasks while the other cores wait.  A table read as many
-    splits is returned as it is, with no extra shuffle.
-
-    Rows are placed by a hash of their position in the scan, which a
-    re-run of a lost task reproduces, so no sort before the exchange is
-    needed (as a round-robin exchange would need) and a row repeated many
-    times is spread like any other.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, F.monotonically_increasing_id())

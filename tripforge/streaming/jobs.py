@@ -193,7 +193,8 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
             batch_dir
         )
         touched = _read_or_empty(spark, batch_dir, "user_group int").select("user_group").distinct()
-        all_staged = spark.read.parquet(f"{out_dir}/staging").where(F.col(BATCH) <= batch_id)
+        staged_columns = ", ".join(f"{c} string" for c in validate.EXPORT_COLUMNS) + f", {BATCH} int, user_group int"
+        all_staged = _read_or_empty(spark, f"{out_dir}/staging", staged_columns).where(F.col(BATCH) <= batch_id)
         affected = all_staged.join(touched, "user_group", "left_semi").drop(BATCH, "user_group")
         clean = trips.clean_trips(affected).withColumn("user_group", _user_group())
         clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("user_group").parquet(
