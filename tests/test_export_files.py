@@ -12,7 +12,7 @@ import os
 
 from tripforge.sources import export_csv
 
-HEADER = "PERIODO;ID_USUARIO;FECHA_INICIO;ID_ORIGEN;NOMBRE_ORIGEN;ID_DESTINO;NOMBRE_DESTINO;DURACION;FECHA_CREACION"
+HEADER = "PERIODO;ID_USUARIO;FECHA_HORA_RETIRO;ORIGEN_ESTACION;NOMBRE_ORIGEN;DESTINO_ESTACION;NOMBRE_DESTINO;TIEMPO_USO;FECHA_CREACION"
 
 LINES = {
     "a.csv": [
