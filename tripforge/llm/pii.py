@@ -101,7 +101,9 @@ def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, general
     holders = materialize(words.join(terms, "term").distinct())
     corpus = found.count()
     counts = holders.groupBy("term").agg(F.count("*").alias("spread"))
-    together = holders.join(joint.select("term", "entity", "held"), "term").join(near.select("id", "entity").distinct(), ["id", "entity"]).groupBy("term", "entity", "held").agg(F.count("*").alias("both"))
+    # Joined by document first: a common word stands near many entities, but a
+    # document holds few of them.
+    together = holders.join(near.select("id", "entity").distinct(), "id").join(joint.select("term", "entity", "held"), ["term", "entity"]).groupBy("term", "entity", "held").agg(F.count("*").alias("both"))
     share = F.log(F.lit(corpus) * F.col("both") / (F.col("spread") * F.col("held"))) / F.log(F.lit(corpus) / F.col("held"))
     strong = (
         together.join(counts, "term")
