@@ -90,9 +90,21 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert {r["doc_id"]: r["text"] for r in bpe.decode_documents(coded, spec).collect()} == {i: t or "" for i, t in rows}
 
 
-@pytest.mark.parametrize(("vocabulary", "bits"), [(60, 12), (3000, 22)])
-def test_shingle_classes(spark, vocabulary, bits):
-    rows = copies(vocabulary, vocabulary, 500)
+def half_similar(seed: int, rows: int) -> list[tuple[int, str | None]]:
+    """Versions of one text that share most shingles, yet are often not linked."""
+    rng = random.Random(seed)
+    base = [f"w{rng.randint(0, 900)}" for _ in range(120)]
+    out: list[tuple[int, str | None]] = []
+    for i in range(rows):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 4, 6, 8])):
+            words[rng.randrange(len(words))] = f"x{rng.randint(0, 40)}"
+        out.append((i, " ".join(words)))
+    return out
+
+
+@pytest.mark.parametrize(("rows", "bits"), [(copies(60, 60, 500), 12), (copies(3000, 3000, 500), 22), (half_similar(5, 250), 22)])
+def test_shingle_classes(spark, rows, bits):
     sets = {}
     for i, t in rows:
         w = WORD.findall((t or "").translate(FOLD))

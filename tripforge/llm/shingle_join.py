@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import components
@@ -37,6 +37,8 @@ RUN = 3
 #: Rounds of comparisons with one set per key before all pairs that are left
 #: are compared.
 ROUNDS = 2
+#: Keys of each set that are compared to form a pair under one common key only.
+LOWEST = 32
 _SLICES = 256
 
 
@@ -182,9 +184,15 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if turn < ROUNDS:
             pairs = grouped.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         else:
-            other = grouped.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("shared").alias("most"))
+            # Two sets meet under every key they share.  They are a pair under
+            # the first one; a later one is known by a common key before it
+            # among the lowest of both, and distinct() sees to the rest.
+            lowest = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("key"))).where(F.col("rank") <= LOWEST)
+            ranked = materialize(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node"))
+            other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("shared").alias("most"), F.col("lowest").alias("others"))
             able = f"100 * least(shared, most) >= {percent} * (n + m - least(shared, most))"
-            pairs = grouped.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able}").select("a", "b").distinct()
+            first = "coalesce(array_min(array_intersect(lowest, others)), key) >= key"
+            pairs = ranked.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able} and {first}").select("a", "b").distinct()
         union = F.col("n") + F.col("m") - F.col("common")
         checked = materialize(compare(materialize(pairs), sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
         found = checked.where("linked").select("a", "b")
