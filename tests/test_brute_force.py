@@ -242,6 +242,30 @@ def test_admit_rows(spark, seed):
     assert {r.arrival: (r.accepted, r.reason) for r in got.collect()} == brute_admit(arrivals, stored)
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_covered_starts(spark, inclusive):
+    trips, spans = _trips(8, 400), _trips(9, 60)
+    trips += [(None, r[1], r[2], 1, 1, r[5]) for r in spans] + [(None, r[1], r[5], 1, 1, r[5]) for r in spans]
+    trips += [trips[0], ("202403", None, BASE, 1, 1, BASE), ("202403", 7, None, 1, 1, BASE)]
+    spans += [("202403", 7, BASE, 1, 1, None), ("202403", None, BASE, 1, 1, BASE), ("202403", 7, BASE, 1, 1, BASE - timedelta(days=1))]
+
+    def holds(span, trip):
+        if None in (span[1], span[5], trip[1], trip[2]) or span[1] != trip[1]:
+            return False
+        return span[2] <= trip[2] <= span[5] and (inclusive or span[2] < trip[2])
+
+    want = sorted((*t, any(holds(s, t) for s in spans)) for t in trips if None not in t[:3])
+    done = intervals.with_covered(
+        spark.createDataFrame(trips, TRIP_SCHEMA), spark.createDataFrame(spans, TRIP_SCHEMA), lower_inclusive=inclusive, bucket_seconds=HOUR
+    )
+    got = [tuple(r) for r in done.collect()]
+    assert len(got) == len(trips)
+    assert sorted(r for r in got if None not in r[:3]) == want
+    assert not any(r[-1] for r in got if r[1] is None or r[2] is None)
+    plain = {(r[1], r[2]): r[-1] for r in got}
+    assert all(plain[t[1], t[2]] == any(holds(s, t) for s in spans) for t in trips)
+
+
 def test_resolve_duplicates_keeps_second(spark):
     # Keys with one, two, three and many rows, exact copies and null order values.
     rows = [

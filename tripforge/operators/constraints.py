@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.operators.intervals import DAY_SECONDS, point_in_interval_join
+from tripforge.operators.intervals import DAY_SECONDS, with_covered
 
 REQUIRED = ("user_id", "start_ts", "origin_id", "dest_id", "end_ts")
 KEY = ("user_id", "start_ts")
@@ -83,10 +83,8 @@ def start_overlaps(
 ) -> DataFrame:
     """Rows that start inside another row of the same key:
     ``other.start < start <= other.end``."""
-    return point_in_interval_join(
-        df, df.select(*keys, start, end), keys, start, start, end, "left_semi", lower_inclusive=False,
-        bucket_seconds=bucket_seconds,
-    )
+    covered = with_covered(df, df, keys, start, end, lower_inclusive=False, bucket_seconds=bucket_seconds)
+    return covered.where("_covered").drop("_covered")
 
 
 def audit(df: DataFrame, bucket_seconds: int = DAY_SECONDS, with_overlap: bool = True) -> DataFrame:

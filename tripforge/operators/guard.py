@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tripforge.operators.constraints import KEY, any_null, ends_before_start, key_violations
-from tripforge.operators.intervals import DAY_SECONDS, point_in_interval_join, with_islands
+from tripforge.operators.intervals import DAY_SECONDS, point_in_interval_join, with_covered, with_islands
 from tripforge.operators.sequential import scan_groups
 
 REASONS = ("overlap", "null", "end_before_start", "key")
@@ -43,17 +43,8 @@ def start_conflicts(
     """Incoming rows whose start lies in ``[start, end]`` of a stored row of
     the same key (boundaries included).  Rows with a null key or start never
     conflict."""
-    return point_in_interval_join(
-        incoming,
-        stored.select(*keys, start, end),
-        keys,
-        point=start,
-        start=start,
-        end=end,
-        how="left_semi",
-        lower_inclusive=True,
-        bucket_seconds=bucket_seconds,
-    )
+    covered = with_covered(incoming, stored, keys, start, end, bucket_seconds=bucket_seconds)
+    return covered.where("_covered").drop("_covered")
 
 
 def batch_self_conflicts(

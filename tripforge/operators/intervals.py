@@ -295,6 +295,35 @@ def point_in_interval_join(
     return joined
 
 
+def with_covered(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str] = ("user_id",),
+    start: str = "start_ts",
+    end: str = "end_ts",
+    lower_inclusive: bool = True,
+    out: str = "_covered",
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Add ``out``: whether the row's ``start`` lies in ``[start, end]`` of an
+    interval of the same key (``(start, end]`` unless ``lower_inclusive``).
+
+    No pairs are formed: points and intervals are sorted together by start,
+    and a point is covered if the latest end before it reaches the point.
+    Rows with a null key or start are not covered.
+    """
+    known = F.col(start).isNotNull()
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    spans = intervals.where(known).select(*keys, start, F.col(end).alias("_end"), F.lit(lower_inclusive).alias("_first"), F.lit(True).alias("_span"))
+    rows = points.where(known).withColumns({"_first": F.lit(not lower_inclusive), "_span": F.lit(False)})
+    both = rows.unionByName(spans, allowMissingColumns=True).withColumn(BUCKET, time_bucket(start, bucket_seconds))
+    swept = with_prior_max(both, keys, [start, F.desc("_first")], "_end", "_reach")
+    covered = F.coalesce(F.col("_reach") >= F.col(start), F.lit(False))
+    found = swept.where(~F.col("_span")).select(*points.columns, covered.alias(out))
+    return found.unionByName(points.where(~known).withColumn(out, F.lit(False)))
+
+
 def overlap_pairs(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),

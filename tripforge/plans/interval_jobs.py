@@ -51,10 +51,8 @@ def first_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_covered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """trip_log rows not starting in ``(start, end]`` of a stored trip."""
-    log = _log(spark, data_dir)
-    return intervals.point_in_interval_join(
-        log, _stored(spark, data_dir).select("user_id", "start_ts", "end_ts"), how="left_anti", lower_inclusive=False
-    )
+    covered = intervals.with_covered(_log(spark, data_dir), _stored(spark, data_dir), lower_inclusive=False)
+    return covered.where("not _covered").drop("_covered")
 
 
 def stored_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

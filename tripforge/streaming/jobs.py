@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripforge.functions.columns import parse_integer
 from tripforge.operators import guard, validate
 from tripforge.operators.constraints import KEY
+from tripforge.operators.intervals import point_in_interval_join
 from tripforge.plans import trips
 from tripforge.sources import sinks
 
@@ -106,7 +107,7 @@ def start_start_conflicts(
     """Append arriving trips that start inside a stored trip of their user
     to the alert table ``alerts/``: a stream-static range semi join, written
     by the exactly-once file sink."""
-    flagged = guard.start_conflicts(stream, stored)
+    flagged = point_in_interval_join(stream, stored.select("user_id", "start_ts", "end_ts"), how="left_semi")
     return (
         flagged.writeStream.format("parquet")
         .option("path", f"{out_dir}/alerts")
