@@ -89,6 +89,17 @@ def test_guarded_append_writes_a_clean_batch(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_a_second_load_of_the_same_batch_is_refused(spark, tmp_path):
+    table = str(tmp_path / "final")
+    _stored(spark).select(*guard_jobs.TRIP_COLUMNS).write.parquet(table)
+    batch = spark.createDataFrame([(1, "202405", 77, BASE, 1, 2, BASE + timedelta(minutes=5))], ARRIVAL_SCHEMA)
+    before = spark.read.parquet(table).count()
+    assert guard_jobs.load_into_table(batch, table).first()["written"]
+    again = guard_jobs.load_into_table(batch, table).first()
+    assert (again["written"], again["overlap_rows"]) == (False, 1)
+    assert spark.read.parquet(table).count() == before + 1
+
+
 def test_guarded_append_refuses_a_dirty_batch_whole(spark, tmp_path):
     dirty = [
         (1, "202405", 1, BASE + timedelta(hours=1), 3, 4, BASE + timedelta(hours=1, minutes=10)),

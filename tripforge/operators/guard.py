@@ -106,7 +106,11 @@ def judge_batch(
     violation (null when clean): ``overlap`` if its start lies inside a
     stored trip or an earlier-arriving incoming row of the same user."""
     stored_hit = start_conflicts(incoming.select(order, "user_id", "start_ts"), stored, bucket_seconds=bucket_seconds)
-    self_hit = batch_self_conflicts(incoming, order, bucket_seconds=bucket_seconds)
+    # Whether there is a conflict is enough here, so a row's first match ends its search.
+    self_hit = point_in_interval_join(
+        incoming.where(~any_null(KEY)).select(order, *KEY), incoming.select(order, *KEY, "end_ts"), how="left_semi",
+        extra=F.col(f"i.{order}") < F.col(f"p.{order}"), bucket_seconds=bucket_seconds,
+    )
     key_hit = key_violations(incoming, stored, order)
     flagged = _flags(incoming, order, {"_stored_hit": stored_hit, "_self_hit": self_hit, "_key_hit": key_hit})
     keyed = ~any_null(KEY)

@@ -73,9 +73,17 @@ def guarded_append_batch(incoming: DataFrame, stored: DataFrame, append_path: st
     return incoming.sparkSession.createDataFrame([row], schema)
 
 
+def load_into_table(incoming: DataFrame, table_path: str) -> DataFrame:
+    """Append ``incoming`` to the final table at ``table_path``, judged against
+    all that earlier loads left there; a refused batch leaves it unchanged."""
+    return guarded_append_batch(incoming, incoming.sparkSession.read.parquet(table_path), table_path)
+
+
 def guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "guarded_append")
-    return guarded_append_batch(_arrivals(spark, data_dir), _stored(spark, data_dir), f"{out}/appended")
+    """Load all arrivals as one batch into a table started from the stored trips."""
+    table = f"{run_dir(spark, 'guarded_append')}/final"
+    sinks.write_table(_stored(spark, data_dir), table)
+    return load_into_table(_arrivals(spark, data_dir), table)
 
 
 # Daily loads ------------------------------------------------------------------
