@@ -245,8 +245,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     documents = indexed.select("id", "n_shingles", "node")
     firsts = documents.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("first"))
     # Equal sets are one node from here on, named by their smallest id.
-    named = indexed.where("size(keys) > 0").select("id", "node", "keys").join(firsts.withColumnRenamed("first", "id"), ["node", "id"])
-    able = shared_shingles(indexed).where(100 * F.col("shared") >= percent * F.col("n"))
+    named = materialize(indexed.where("size(keys) > 0").select("id", "node", "keys").join(firsts.withColumnRenamed("first", "id"), ["node", "id"]))
+    # One row of each set is enough to count by; a few more do no harm.
+    able = shared_shingles(may_hold(indexed, sieve(named))).where(100 * F.col("shared") >= percent * F.col("n"))
     keys = materialize(named.join(able, "node").select(F.explode("keys").alias("key"), F.col("id").alias("node"), "n", "shared"))
     links = similar_sets(keys, indexed.where("shingles is not null").select(F.col("id").alias("node"), "shingles"), percent)
     reached = components(links).withColumnRenamed("node", "first")
