@@ -231,6 +231,11 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_clean_trips(_raw(spark, data_dir), run_dir(spark, "clean_trips"))
 
 
+def trace_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid export row with its fate and the clean trip it ended in."""
+    return trips.trace_trips(_raw(spark, data_dir))
+
+
 def clean_trips_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.clean_trips_literal(_raw(spark, data_dir))
 

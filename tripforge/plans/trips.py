@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions import columns as C
-from tripforge.operators import dedup, merge
+from tripforge.operators import dedup, intervals, merge
 from tripforge.operators.validate import any_missing, valid_export_trips
 from tripforge.sources import sinks
 
@@ -78,6 +78,32 @@ def clean_trips(raw: DataFrame, method: str = "transitive", as_of: datetime | No
     return merge_trips(trips, method, as_of)
 
 
+def trace_trips(raw: DataFrame) -> DataFrame:
+    """What became of each valid export row in ``clean_trips``.
+
+    ``fate`` is ``duplicate`` if another row of its (user, start) was kept,
+    ``first`` if the row opens a clean trip and ``merged`` if it joins one that
+    an earlier start opened.  ``trip_start_ts`` is the start of the clean trip
+    that the key ended in, for duplicates too.
+
+    Rows are numbered and checkpointed first, so that of rows equal in every
+    column exactly one is the kept one.  A key with many rows meets a single
+    kept row, which leaves its join to skew splitting.
+    """
+    columns = (*TRIP_KEY, "period", "origin_id", "dest_id", "duration_seconds", "end_ts")
+    rows = sinks.materialize(export_trips(raw).select(*columns, F.monotonically_increasing_id().alias("_row")))
+    kept = sinks.materialize(resolve_trip_duplicates(rows, (*DURATION_ORDER, "_row")))
+    ends = intervals.with_islands(kept, island="trip_start_ts").select(*TRIP_KEY, F.col("_row").alias("_kept"), "trip_start_ts")
+    fate = (
+        F.when(F.col("_row") != F.col("_kept"), F.lit("duplicate"))
+        .when(F.col("start_ts") == F.col("trip_start_ts"), F.lit("first"))
+        .otherwise(F.lit("merged"))
+    )
+    return rows.join(ends, list(TRIP_KEY)).select(
+        "period", *TRIP_KEY, "origin_id", "dest_id", "duration_seconds", fate.alias("fate"), "trip_start_ts"
+    )
+
+
 def literal_valid_rows(raw: DataFrame) -> DataFrame:
     """Rows passing the export's own checks: required fields present, ids
     integers, duration of the literal shape."""
