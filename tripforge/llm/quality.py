@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripforge.llm import logistic
 from tripforge.llm.words import grams, pieces, split_words
+from tripforge.sources.sinks import materialize
 
 FEATURES = 10
 _LETTER = np.zeros(256, bool)
@@ -101,7 +102,8 @@ def score(docs: DataFrame, weights: np.ndarray, host: str, path: str, id_col: st
     count as one host or path of that name.  Null texts are empty.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.expr(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.expr(path).cast("string"), F.lit("")).alias("path"), F.col(text_col).alias("text"))
-    scored = _evidence(rows, weights, ["id", "host", "path"])
+    # Read by every level below; kept so that the texts are read once.
+    scored = materialize(_evidence(rows, weights, ["id", "host", "path"]))
     overall = scored.agg(F.coalesce(F.avg("value"), F.lit(0.5)).alias("prior"))
     hosts = site_posteriors(scored, ["host"], overall, [])
     paths = site_posteriors(scored, ["host", "path"], hosts, ["host"])
