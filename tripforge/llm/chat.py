@@ -94,11 +94,11 @@ def chosen_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     # Each join doubles the distance a hop spans, until every hop ends at a root.
     while (left := hop.where("up is not null").count()) and 1 << (len(hops) - 1) <= most:
         above = hop.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("rest"))
-        hop = materialize(
-            hop.join(above, ["tree", "up"], "left").select(
-                "tree", "message", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")
-            )
+        longer = hop.where("up is not null").join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("total") + F.col("rest")).alias("total")
         )
+        # Hops that end at a root are done and join no more.
+        hop = materialize(hop.where("up is null").unionByName(longer))
         hops.append(hop)
     rooted = hop.where("up is null") if left else hop
     answered = links.where("parent is not null").select("tree", F.col("parent").alias("message")).distinct()
