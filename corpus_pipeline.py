@@ -26,8 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that of the smallest id."""
-    copies = shingle_join.link_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """One document of each group of near duplicates, that of the smallest id.
+    Near duplicates share 0.8 of their five-word shingles."""
+    copies = shingle_join.link_documents(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 

@@ -9,8 +9,10 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from tripforge.llm import bpe, decontam, pii, repeated_phrases, shingle_join, toxicity
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -103,23 +105,42 @@ def half_similar(seed: int, rows: int) -> list[tuple[int, str | None]]:
     return out
 
 
-@pytest.mark.parametrize(("rows", "bits"), [(copies(60, 60, 500), 12), (copies(3000, 3000, 500), 22), (half_similar(5, 250), 22)])
-def test_shingle_classes(spark, rows, bits):
+def test_small_sets_share_a_key():
+    five = np.sort(np.random.default_rng(2).integers(0, 2**63, 5).astype(np.uint64))
+    frequent = np.full(5, 2)
+    keys = set(shingle_join.index_keys(five, frequent, 80).tolist())
+    for i in range(5):
+        assert keys & set(shingle_join.index_keys(np.delete(five, i), frequent[1:], 80).tolist())
+
+
+@pytest.mark.parametrize(
+    ("rows", "bits", "size", "percent"),
+    [(copies(60, 60, 500), 12, 4, 85), (copies(3000, 3000, 500), 22, 4, 85), (half_similar(5, 250), 22, 4, 85), (copies(60, 60, 500), 12, 5, 80), (half_similar(5, 250), 22, 5, 80)],
+)
+def test_shingle_classes(spark, rows, bits, size, percent):
     sets = {}
     for i, t in rows:
         w = WORD.findall((t or "").translate(FOLD))
-        sets[i] = {tuple(w[j : j + 4]) for j in range(max(len(w) - 3, min(len(w), 1)))}
+        sets[i] = {tuple(w[j : j + size]) for j in range(max(len(w) - size + 1, min(len(w), 1)))}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
             common = len(sets[a] & sets[b])
-            if a < b and common and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
+            if a < b and common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    got = {r[0]: (r[1], r[2]) for r in shingle_join.link_documents(documents(spark, rows), bits=bits).collect()}
+    got = {r[0]: (r[1], r[2]) for r in shingle_join.link_documents(documents(spark, rows), size=size, percent=percent, bits=bits).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_of_two_near_copies_stays(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, words), (2, words[:94] + [f"x{i}" for i in range(10)]), (3, words[:90] + [f"y{i}" for i in range(14)])]
+    docs = spark.createDataFrame([(i, " ".join(w), "en", "s", 0) for i, w in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    # 90 of 110 shingles in common, then 86 of 114.
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()} == {1, 3}
+
+
 def test_repeated_windows_are_removed(spark):
     rows, size = copies(2, 300, 300), 50
     words = {i: WORD.findall(t or "") for i, t in rows}

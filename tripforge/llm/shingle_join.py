@@ -6,7 +6,8 @@ early in that order, so most documents, whose first shingles are their own,
 need no index entry at all.  Rare shingles are indexed one by one.  Sets whose
 early shingles are all frequent get longer prefixes, in which similar sets
 must share a run of three neighbouring frequent shingles; these combinations
-are indexed in place of single shingles.  Sets found under the same key are
+are indexed in place of single shingles.  Sets so small that a similar one may
+share no such run have keys of both sorts.  Sets found under the same key are
 verified exactly.
 
 Under each key the sets are compared with one of them first.  Those similar to
@@ -39,6 +40,8 @@ RUN = 3
 ROUNDS = 2
 #: Keys of each set that are compared to form a pair under one common key only.
 LOWEST = 32
+#: From this many shingles on, sets of similarity 0.8 or more share a run.
+SMALL = 16
 _SLICES = 256
 
 
@@ -113,6 +116,14 @@ def count_shingles(rows: DataFrame, size: int, bits: int) -> Frequencies:
     return Frequencies(bits, *(b"".join(found.get(i, empty)[k] for i in range(_SLICES)) for k in ("shared", "frequent")))
 
 
+def runs_may_miss(union: int, percent: int) -> bool:
+    """Whether two similar sets that differ and hold ``union`` shingles together
+    may have no run of common shingles: each shingle of only one of them can
+    end a run that is one too short."""
+    common = -(-percent * union // 100)
+    return common < union and common <= (RUN - 1) * (union - common + 1)
+
+
 def index_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
     """The keys of one set: any set that is similar enough but not equal has
     one of them too."""
@@ -127,7 +138,10 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np.nd
     union = 100 * n // percent
     breaks = union - -(-percent * union // 100)
     reach = (RUN - 1) * (breaks + 1) + 1 + spare
-    return np.concatenate([keys, np.unique(grams(frequent[:reach], RUN))])
+    runs = np.unique(grams(frequent[:reach], RUN))
+    if any(runs_may_miss(u, percent) for u in range(n, min(union, SMALL) + 1)):
+        return np.concatenate([keys, frequent[: spare + 1 - own - len(rare)], runs])
+    return np.concatenate([keys, runs])
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,13 +231,13 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links.
 
     Two documents are linked if their sets of ``size``-word shingles have a
-    Jaccard similarity of ``percent`` / 100 or more (85 at least); A-Z count
+    Jaccard similarity of ``percent`` / 100 or more (80 at least); A-Z count
     as a-z.  A document of fewer words is one shingle.  Null and empty texts
     are linked with nothing.  A row with a null id has a null component and
     links nothing; rows that repeat an id are one document.
     """
-    if not 85 <= percent <= 100:
-        raise ValueError("percent must be from 85 to 100")
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequencies = rows.sparkSession.sparkContext.broadcast(count_shingles(rows.where("id is not null"), size, bits))
 
