@@ -321,6 +321,31 @@ def test_anchored_merge_by_doubling(spark, seed):
     assert _collect(got, FINAL) == brute_anchored(rows)
 
 
+@pytest.mark.parametrize("scan_limit", [0, merge.ANCHORED_SCAN_LIMIT])
+def test_anchored_merge_counts_absorbed_trips(spark, scan_limit):
+    rows = _trips(1)
+    want = {}
+    for user, trips in _by_user(rows).items():
+        for t in trips:
+            if (user, "end") not in want or t[2] > want[user, "end"]:
+                want[user, "end"], anchor = t[5], t[2]
+                want[user, anchor] = 0
+            else:
+                want[user, anchor] += 1
+    want = {k: n for k, n in want.items() if k[1] != "end"}
+    # Seven-row Arrow batches: open anchors are carried across batch edges.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = merge.merge_anchored(spark.createDataFrame(rows, TRIP_SCHEMA), bucket_seconds=HOUR, scan_limit=scan_limit, count_col="absorbed")
+        counts = {(r.user_id, r.start_ts): r.absorbed for r in got.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert counts == want
+    assert len(counts) + sum(counts.values()) == len(rows)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_next_start_after(spark, seed):
     rows = _trips(seed)

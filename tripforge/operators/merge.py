@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripforge.operators.intervals import (
     BUCKET,
@@ -165,14 +166,15 @@ def _ns(series: pd.Series) -> np.ndarray:
     return series.to_numpy(dtype="datetime64[ns]").view("int64")
 
 
-def _anchored_step(end: str, start: str):
+def _anchored_step(end: str, start: str, count_col: str | None = None):
     """One batch of the anchored fold.  State: the open anchor (a one-row
-    frame), its original end and its extended end."""
+    frame), its original end, its extended end and the trips it absorbed."""
 
     def step(pdf: pd.DataFrame, group_start: np.ndarray, state):
         s, e = _ns(pdf[start]), _ns(pdf[end])
-        carried, original_end, carried_ext = state if state is not None else (None, None, None)
+        carried, original_end, carried_ext, carried_count = state if state is not None else (None, None, None, 0)
         ext = e.copy()
+        count = np.zeros(len(pdf), dtype="int64")
         anchors: list[int] = []
         current = -1
         for i in range(len(pdf)):
@@ -182,33 +184,37 @@ def _anchored_step(end: str, start: str):
                 original_end = e[i]
             elif current == -1:
                 carried_ext = max(carried_ext, e[i])
-            elif e[i] > ext[current]:
-                ext[current] = e[i]
+                carried_count += 1
+            else:
+                ext[current] = max(ext[current], e[i])
+                count[current] += 1
         pieces = []
         if current == -1:
-            new_state = (carried, original_end, carried_ext)
+            new_state = (carried, original_end, carried_ext, carried_count)
         else:
             if carried is not None:
-                pieces.append(_with_end(carried, end, [carried_ext]))
+                pieces.append(_merged_rows(carried, end, [carried_ext], count_col, [carried_count]))
             closed = anchors[:-1]
             if closed:
-                pieces.append(_with_end(pdf.iloc[closed], end, ext[closed]))
-            new_state = (pdf.iloc[[current]].reset_index(drop=True), original_end, ext[current])
+                pieces.append(_merged_rows(pdf.iloc[closed], end, ext[closed], count_col, count[closed]))
+            new_state = (pdf.iloc[[current]].reset_index(drop=True), original_end, ext[current], count[current])
         out = pd.concat(pieces, ignore_index=True) if pieces else pdf.iloc[:0]
         return out.drop(columns=[ISLAND]), new_state
 
     def finish(state):
         if state is None or state[0] is None:
             return None
-        carried, _, carried_ext = state
-        return _with_end(carried, end, [carried_ext]).drop(columns=[ISLAND])
+        carried, _, carried_ext, carried_count = state
+        return _merged_rows(carried, end, [carried_ext], count_col, [carried_count]).drop(columns=[ISLAND])
 
     return step, finish
 
 
-def _with_end(rows: pd.DataFrame, end: str, ends) -> pd.DataFrame:
+def _merged_rows(rows: pd.DataFrame, end: str, ends, count_col: str | None, counts) -> pd.DataFrame:
     out = rows.reset_index(drop=True).copy()
     out[end] = pd.to_datetime(np.asarray(ends, dtype="int64"))
+    if count_col:
+        out[count_col] = np.asarray(counts, dtype="int64")
     return out
 
 
@@ -259,6 +265,7 @@ def merge_anchored(
     end: str = "end_ts",
     bucket_seconds: int = DAY_SECONDS,
     scan_limit: int = ANCHORED_SCAN_LIMIT,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Anchored merge.  The next anchor after an anchor is the first trip
     starting after its original end; every island's first trip is an
@@ -266,14 +273,16 @@ def merge_anchored(
     sequential scan in start order whose state is only the open anchor;
     larger islands find their anchors by pointer doubling
     (``_anchor_starts_by_doubling``), and each anchor's end becomes the
-    greatest end among it and the trips up to the next anchor."""
+    greatest end among it and the trips up to the next anchor.  ``count_col``
+    adds the number of trips each anchor absorbed."""
     # Labelled once and checkpointed: the sizes, the scan and the doubling
     # all read it.
     isl = sinks.materialize(with_islands(df, keys, start, end, ISLAND, bucket_seconds))
     sizes = isl.groupBy(*keys, ISLAND).agg(F.count(F.lit(1)).alias("_island_rows"), F.max(end).alias("_island_end"))
     big = sizes.where(F.col("_island_rows") > scan_limit).select(*keys, ISLAND, "_island_end")
-    step, finish = _anchored_step(end, start)
-    scanned = scan_groups(isl.join(big, [*keys, ISLAND], "left_anti"), [*keys, ISLAND], [start], step, finish, df.schema)
+    step, finish = _anchored_step(end, start, count_col)
+    schema = StructType([*df.schema.fields, *([StructField(count_col, LongType())] if count_col else [])])
+    scanned = scan_groups(isl.join(big, [*keys, ISLAND], "left_anti"), [*keys, ISLAND], [start], step, finish, schema)
     if big.limit(1).count() == 0:
         return scanned
     large = isl.join(big, [*keys, ISLAND], "inner")
@@ -284,7 +293,8 @@ def merge_anchored(
     owned = with_prior_max(
         marked, keys, [F.col(start)], F.when(F.col("_is_anchor"), F.col(start)), "_anchor", inclusive=True
     )
-    extended = owned.groupBy(*keys, F.col("_anchor").alias(start)).agg(F.max(end).alias("_ext"))
+    extended = owned.groupBy(*keys, F.col("_anchor").alias(start)).agg(F.max(end).alias("_ext"), (F.count(F.lit(1)) - 1).alias("_absorbed"))
     rows = large.join(anchor_starts, [*keys, start], "left_semi").join(extended, [*keys, start])
-    merged = rows.select(*_ordered(df, {end: F.col("_ext")}))
+    absorbed = [F.col("_absorbed").alias(count_col)] if count_col else []
+    merged = rows.select(*_ordered(df, {end: F.col("_ext")}), *absorbed)
     return scanned.unionByName(merged)

@@ -128,8 +128,9 @@ def merge_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchored_merge_large_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anchored merge of a table whose overlaps chain over many days."""
-    return merge.merge_anchored(read_table(spark, data_dir, "dense_trips"))
+    """The anchored merge of a table whose overlaps chain over many days, with
+    the number of trips that each trip absorbed."""
+    return merge.merge_anchored(read_table(spark, data_dir, "dense_trips"), count_col="absorbed")
 
 
 def merge_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
