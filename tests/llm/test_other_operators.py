@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tripforge.llm import chat, embedding_dedup, quality, warc
 
@@ -65,6 +66,20 @@ def test_small_sites_lean_on_the_level_above(spark):
     assert got[1000]["site"] < got[290]["site"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<head><title>t</title><body><p>text",
+        "<html><head><meta charset=utf-8><title>a <b> c</title><style>p {}</style><p>text</p></html>",
+        "<head><title>t</title>text",
+        "<head><title>t<body>text",
+        "<html><head><title>t</title><script>1 < 2</script></head><body>text</body></html>",
+    ],
+)
+def test_text_after_a_head_without_end_tag_stays(page):
+    assert warc.page_text(page) == "text"
+
+
 def test_derived_records_refer_to_their_source(spark):
     page = '<html lang="en"><head><title>A &amp; B</title><script>var x = "<p>";</script></head><body><p>One<br>two &lt;3</p><a href="/x">link</a></body></html>'
     pages = spark.createDataFrame([(1, "http://a.example/b", page), (2, None, None)], "page_id long, url string, html string")

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1"
-# Elements whose content is no text, and elements that end a line.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Elements whose content is no text, and elements that end a line.  A head holds
+# no text but in these, and its end tag may be left out, so it is no element here.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<title\b[^>]*>[^<]*+(?:<(?!/title\b|/head\b|body\b)[^<]*+)*+", re.S | re.I)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|hr|title|form|main|aside|td|th|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[A-Za-z!?][^<>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
