@@ -74,6 +74,13 @@ def test_revealing_words_are_removed(spark):
     assert got[10] == rows[6][1]
 
 
+def test_short_words_and_words_at_the_edges_are_weighed(spark):
+    rows = [(i, f"Wu {c * 5} asks Li {c * 4} at q@example.org or {c * 6} Ostrander") for i, c in enumerate("abcdef")] + [(i, "a plain text or two at every other day") for i in range(10, 60)]
+    got = dict(pii.sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    assert not {"Wu", "Li", "Ostrander"} & set(got[0].split()) and {"at", "or", "[email]"} <= set(got[0].split())
+    assert got[10] == rows[6][1]
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 

@@ -71,8 +71,8 @@ def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, general
     """Words that reveal a protected entity, as (id, term, action) for each
     document that holds one.
 
-    A word of four letters or more counts as near an entity within ``reach``
-    signs of it.  Contexts that are equal count once, so copies of a document
+    A word of any length counts as near an entity within ``reach`` signs of
+    it.  Contexts that are equal count once, so copies of a document
     are no evidence.  ``disclosure`` is log(N n(t,e) / (n(t) n(e))) divided by
     log(N / n(e)), with document counts over the whole corpus; at ``generalise``
     or more the word is generalised, at ``remove`` or more it is removed.
@@ -81,7 +81,10 @@ def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, general
     near = found.where("size(base) > 0").select("id", "text", F.explode("base").alias("e")).selectExpr(
         "id",
         "lower(concat(e.kind, ':', e.value)) as entity",
-        f"lower(concat(substring(text, cast(greatest(e.start - {reach}, 0) + 1 as int), cast(least(e.start, {reach}) as int)), ' | ', substring(text, cast(e.end + 1 as int), {reach}))) as context",
+        # A space stands for the text's start and end, which cut no word.
+        f"""lower(concat(
+            if(e.start <= {reach}, ' ', ''), substring(text, cast(greatest(e.start - {reach}, 0) + 1 as int), cast(least(e.start, {reach}) as int)), ' | ',
+            substring(text, cast(e.end + 1 as int), {reach}), if(length(text) <= e.end + {reach}, ' ', ''))) as context""",
     )
     near = materialize(near)
     entities = near.groupBy("entity").agg(F.countDistinct("id").alias("held"), F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= support)
@@ -90,16 +93,23 @@ def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, general
         near.join(entities, "entity")
         .select("entity", "held", "context")
         .distinct()
-        .select("entity", "held", F.explode(F.expr(r"array_distinct(regexp_extract_all(context, r'(?<=[^\p{L}])\p{L}{4,}+(?=[^\p{L}])', 0))")).alias("term"))
+        .select("entity", "held", F.explode(F.expr(r"array_distinct(regexp_extract_all(context, r'(?<=[^\p{L}])\p{L}++(?=[^\p{L}])', 0))")).alias("term"))
         .groupBy("entity", "held", "term")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= support)
     )
     joint = materialize(joint)
-    terms = joint.select("term").distinct()
     words = found.select("id", F.explode(F.expr(r"array_distinct(split(lower(text), r'[^\p{L}]+'))")).alias("term"))
-    holders = materialize(words.join(terms, "term").distinct())
     corpus = found.count()
+    # With n(t,e) at most n(e), a common word cannot reach the threshold; it is
+    # left out before its documents are listed.  An id stands in up to
+    # ``copies`` rows, so a word is in at least rows / copies documents.
+    known = F.col("id").isNotNull()
+    copies = found.where(known).groupBy("id").count().agg(F.max("count")).first()[0] or 1
+    rows = words.where(known).join(joint.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("rows"))
+    most = F.log(F.lit(corpus * copies) / F.col("rows"))
+    joint = materialize(joint.join(rows, "term").where(most >= generalise * F.log(F.lit(corpus) / F.col("held")) - 1e-9).drop("rows"))
+    holders = materialize(words.join(joint.select("term").distinct(), "term").distinct())
     counts = holders.groupBy("term").agg(F.count("*").alias("spread"))
     # Joined by document first: a common word stands near many entities, but a
     # document holds few of them.
