@@ -52,6 +52,22 @@ def test_linked_vectors(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _, _ in odd)
 
 
+def test_vectors_with_a_common_direction_are_linked(spark):
+    rng = np.random.default_rng(3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    base = unit(0.65**0.5 * unit(rng.standard_normal((1, 64))) + 0.35**0.5 * unit(rng.standard_normal((1500, 64))))
+    side = rng.standard_normal(base.shape)
+    side = unit(side - (side * base).sum(axis=1, keepdims=True) * base)
+    x = np.concatenate([base, 0.94 * base + (1 - 0.94**2) ** 0.5 * side])
+    linked = int((x @ x.T >= 0.93).sum()) - len(x)
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert linked >= 3000
+    assert 0.9 * linked <= sum(r["n_links"] for r in embedding_dedup.link_vectors(vectors).collect()) <= linked
+
+
 def test_small_sites_lean_on_the_level_above(spark):
     rng = random.Random(4)
     good = [" ".join(f"word{rng.randint(0, 3000)}" for _ in range(60)) for _ in range(300)]

@@ -3,8 +3,10 @@
 Rotations are learned that turn centred vectors into balanced binary codes
 with little loss.  The codes are cut into 16-bit parts, one Hamming table for
 each: two vectors that agree on any part are candidates, which all pairs
-within as many bits as there are parts do.  Candidates are compared again by
-the cosine of their original vectors.
+within as many bits as there are parts do.  Where the vectors share a common
+direction, centring widens the angle of close pairs; how many tables find them
+is therefore measured on made-up partners of the fitted vectors.  Candidates
+are compared again by the cosine of their original vectors.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from tripforge.sources.sinks import materialize
 PART = 16
 #: Rows of one bucket that are compared at once; larger buckets are split.
 BLOCK = 512
+#: The share of pairs exactly at the threshold that the tables must find.
+RECALL = 0.95
+#: If this many tables do not find them, the parts are made shorter.
+MOST_TABLES = 96
 
 
 def learn_rotations(x: np.ndarray, tables: int, steps: int = 30, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +50,43 @@ def learn_rotations(x: np.ndarray, tables: int, steps: int = 30, seed: int = 11)
     return mean, np.concatenate(found, axis=1)[:, : tables * PART]
 
 
+def partners(x: np.ndarray, threshold: float, seed: int = 12) -> list[np.ndarray]:
+    """For each row of ``x`` two vectors at cosine ``threshold``: one in a random
+    direction of the space that the rows span, one towards another row."""
+    rng = np.random.default_rng(seed)
+    _, s, axes = np.linalg.svd(x, full_matrices=False)
+    axes = axes[s > 1e-6 * s[0]]
+    out = []
+    for side in (rng.standard_normal((len(x), len(axes))) @ axes, x[rng.permutation(len(x))]):
+        side = side - (side * x).sum(axis=1, keepdims=True) * x
+        side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-9)
+        out.append(threshold * x + (1 - threshold**2) ** 0.5 * side)
+    return out
+
+
+def part_codes(x: np.ndarray, mean: np.ndarray, projection: np.ndarray, mask: int) -> np.ndarray:
+    return np.packbits((x - mean) @ projection > 0, axis=1).view(np.uint16).astype(np.int32) & mask
+
+
+def fit_tables(x: np.ndarray, threshold: float, tables: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The mean, the projection and the mask of a part's bits in use, with as
+    many tables, ``tables`` or more, as find the share ``RECALL`` of pairs at
+    the threshold.  Parts without bits bring all pairs together."""
+    least, own = tables, x[:4000]
+    near = partners(own, threshold)
+    while True:
+        mean, projection = learn_rotations(x, tables)
+        for bits in range(PART, -1, -1) if tables >= MOST_TABLES else [PART]:
+            mask = (1 << bits) - 1
+            codes = part_codes(own, mean, projection, mask)
+            met = [np.logical_or.accumulate(codes == part_codes(y, mean, projection, mask), axis=1).mean(axis=0) for y in near]
+            enough = np.flatnonzero(np.minimum(*met) >= RECALL)
+            if len(enough):
+                used = max(int(enough[0]) + 1, least) if bits else 1
+                return mean, projection[:, : used * PART], mask
+        tables = min(2 * tables, MOST_TABLES)
+
+
 def unit_rows(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of usable vectors (``size`` finite values, not all 0) and
     these vectors at length 1."""
@@ -101,7 +144,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     reached by links) and ``kept``, whether the row stands for its group.
 
     Vectors of equal label are linked if their cosine is ``threshold`` or more.
-    The rotations are fitted on at most ``fit_rows`` vectors, chosen by a hash
+    There are ``tables`` Hamming tables, or more if the vectors need them.  The
+    rotations are fitted on at most ``fit_rows`` vectors, chosen by a hash
     of the id; every vector is indexed.  Null labels and vectors that are null,
     zero, of another length than most, or hold null or non-finite values are
     linked with nothing; so are null ids, whose component is null.  Rows that
@@ -113,13 +157,13 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     size = lengths["n"] if lengths else 1
     sample = usable.where(F.size("vector") == size).orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("vector").toArrow()
     _, x = unit_rows(sample.column("vector").combine_chunks(), size)
-    model = rows.sparkSession.sparkContext.broadcast(learn_rotations(x, tables) if len(x) else (np.zeros(size), np.zeros((size, tables * PART))))
+    model = rows.sparkSession.sparkContext.broadcast(fit_tables(x, threshold, tables) if len(x) else (np.zeros(size), np.zeros((size, tables * PART)), 0))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mean, projection = model.value
+        mean, projection, mask = model.value
         for b in batches:
             at, x = unit_rows(b.column("vector"), size)
-            parts = np.packbits((x - mean) @ projection > 0, axis=1).view(np.uint16).astype(np.int32)
+            parts = part_codes(x, mean, projection, mask)
             yield pa.RecordBatch.from_arrays(
                 [b.column("id").take(pa.array(at)), b.column("label").take(pa.array(at)), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(list(parts), pa.list_(pa.int32()))],
                 ["id", "label", "vector", "parts"],
