@@ -106,10 +106,10 @@ def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, general
     # ``copies`` rows, so a word is in at least rows / copies documents.
     known = F.col("id").isNotNull()
     copies = found.where(known).groupBy("id").count().agg(F.max("count")).first()[0] or 1
-    rows = words.where(known).join(joint.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("rows"))
+    rows = may_hold(words.where(known), sieve(joint, "term"), "term").groupBy("term").agg(F.count("*").alias("rows"))
     most = F.log(F.lit(corpus * copies) / F.col("rows"))
     joint = materialize(joint.join(rows, "term").where(most >= generalise * F.log(F.lit(corpus) / F.col("held")) - 1e-9).drop("rows"))
-    holders = materialize(words.join(joint.select("term").distinct(), "term").distinct())
+    holders = materialize(may_hold(words, sieve(joint, "term"), "term").join(joint.select("term").distinct(), "term").distinct())
     counts = holders.groupBy("term").agg(F.count("*").alias("spread"))
     # Joined by document first: a common word stands near many entities, but a
     # document holds few of them.
