@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.llm import bpe, chat, decontam, embedding_dedup, pii, quality, repeated_phrases, shingle_join, toxicity, warc
+from tripforge.llm import bpe, chat, decontam, embedding_dedup, packing, pii, quality, repeated_phrases, shingle_join, token_alignment, toxicity, warc
 from tripforge.sources.tables import read_table
 
 
@@ -20,6 +20,12 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return f.read()
 
 
+def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The content of a sentence-piece model; the folder defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, and words that reveal it."""
     found = pii.find_private(read_table(spark, data_dir, "documents"))
@@ -108,3 +114,19 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that an earlier document holds."""
     found = repeated_phrases.remove_repeated(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = token_alignment.align_texts(docs, tokenizer_json(), piece_model())
+    # Only the digest of the groups is shuffled.
+    return token_alignment.by_document(docs, aligned.withColumn("groups_sha256", F.sha2("groups", 256)).drop("groups"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 1024 tokens."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_json(), 1024)
+    piece = packed.select("sequence_id", "ids", F.inline("pieces"))
+    own_ids = F.substring("ids", F.expr("cast(4 * offset + 1 as int)"), F.expr("cast(4 * length as int)"))
+    return piece.select("doc_id", "start", "length", F.crc32(own_ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
