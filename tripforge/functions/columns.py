@@ -191,6 +191,14 @@ def epoch_seconds(ts: ColumnOrName) -> Column:
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of
+    the session time zone."""
+    ts = _col(ts)
+    below_second = F.extract(F.lit("SECOND"), ts) * 1_000_000 % 1_000_000
+    return epoch_seconds(ts) * 1_000_000 + below_second.cast("long")
+
+
 def plus_seconds(ts: ColumnOrName, seconds: ColumnOrName) -> Column:
     """``ts`` shifted by whole seconds; stays ``timestamp_ntz``."""
     return _col(ts) + F.make_dt_interval(secs=_col(seconds).cast("decimal(18,6)"))

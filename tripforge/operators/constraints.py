@@ -87,6 +87,15 @@ def start_overlaps(
     return covered.where("_covered").drop("_covered")
 
 
+def with_broken_rule(df: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``broken_rule``: the first of ``RULES`` that the row breaks within
+    this table, or null."""
+    repeated = df.where(~any_null(KEY)).groupBy(*KEY).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    marked = with_covered(df, df, lower_inclusive=False, bucket_seconds=bucket_seconds).join(repeated, list(KEY), "left")
+    rule = F.when(any_null(), "null").when(ends_before_start(), "end_before_start").when(F.col("_rows") > 1, "key").when(F.col("_covered"), "overlap")
+    return marked.select(*df.columns, rule.alias("broken_rule"))
+
+
 def audit(df: DataFrame, bucket_seconds: int = DAY_SECONDS, with_overlap: bool = True) -> DataFrame:
     """One row per rule with its number of violating rows (zero allowed).
     ``with_overlap=False`` checks only the table constraints."""

@@ -18,15 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from tripforge.operators.admission import judge_rows, stored_near
 from tripforge.operators.constraints import KEY, any_null, ends_before_start, key_violations
-from tripforge.operators.intervals import DAY_SECONDS, point_in_interval_join, with_covered, with_islands
-from tripforge.operators.sequential import scan_groups
+from tripforge.operators.intervals import DAY_SECONDS, point_in_interval_join, with_covered
 
 REASONS = ("overlap", "null", "end_before_start", "key")
 TRIP_COLUMNS = ("period", "user_id", "start_ts", "origin_id", "dest_id", "end_ts")
@@ -43,6 +40,8 @@ def start_conflicts(
     """Incoming rows whose start lies in ``[start, end]`` of a stored row of
     the same key (boundaries included).  Rows with a null key or start never
     conflict."""
+    if (*keys, start, end) == (*KEY, "end_ts"):
+        stored = stored_near(stored, incoming)
     covered = with_covered(incoming, stored, keys, start, end, bucket_seconds=bucket_seconds)
     return covered.where("_covered").drop("_covered")
 
@@ -105,7 +104,8 @@ def judge_batch(
     """Each incoming row of one multi-row insert with ``reason``, its first
     violation (null when clean): ``overlap`` if its start lies inside a
     stored trip or an earlier-arriving incoming row of the same user."""
-    stored_hit = start_conflicts(incoming.select(order, "user_id", "start_ts"), stored, bucket_seconds=bucket_seconds)
+    stored = stored_near(stored, incoming)
+    stored_hit = with_covered(incoming.select(order, *KEY), stored, bucket_seconds=bucket_seconds).where("_covered")
     # Whether there is a conflict is enough here, so a row's first match ends its search.
     self_hit = point_in_interval_join(
         incoming.where(~any_null(KEY)).select(order, *KEY), incoming.select(order, *KEY, "end_ts"), how="left_semi",
@@ -128,57 +128,6 @@ def reason_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def _admit_step(pdf: pd.DataFrame, group_start: np.ndarray, state) -> tuple[pd.DataFrame, object]:
-    """One batch of the per-row guard.  State: the starts and ends of the
-    rows accepted so far in the current group (island)."""
-    n = len(pdf)
-    s = pdf["start_ts"].to_numpy(dtype="datetime64[ns]").view("int64")
-    e_raw = pdf["end_ts"]
-    e_null = e_raw.isna().to_numpy()
-    e = e_raw.fillna(pd.Timestamp(0)).to_numpy(dtype="datetime64[ns]").view("int64")
-    other_null = (pdf["origin_id"].isna() | pdf["dest_id"].isna()).to_numpy() | e_null
-    stored_hit = pdf["_stored_hit"].to_numpy(dtype=bool)
-    stored_key = pdf["_stored_key"].to_numpy(dtype=bool)
-    accepted = np.zeros(n, dtype=bool)
-    reason = np.empty(n, dtype=object)
-    acc_s, acc_e = state if state is not None else ([], [])
-    for i in range(n):
-        if group_start[i]:
-            acc_s, acc_e = [], []
-        si = s[i]
-        inside = False
-        same_key = False
-        for a_s, a_e in zip(acc_s, acc_e):
-            if a_s <= si <= a_e:
-                inside = True
-            if a_s == si:
-                same_key = True
-        if stored_hit[i] or inside:
-            reason[i] = "overlap"
-        elif other_null[i]:
-            reason[i] = "null"
-        elif e[i] < si:
-            reason[i] = "end_before_start"
-        elif stored_key[i] or same_key:
-            reason[i] = "key"
-        else:
-            accepted[i] = True
-            reason[i] = None
-            acc_s.append(si)
-            acc_e.append(e[i])
-    out = pd.DataFrame({"arrival": pdf["arrival"].to_numpy(), "accepted": accepted, "reason": reason})
-    return out, (acc_s, acc_e)
-
-
-ADMIT_SCHEMA = StructType(
-    [
-        StructField("arrival", LongType(), True),
-        StructField("accepted", BooleanType(), True),
-        StructField("reason", StringType(), True),
-    ]
-)
-
-
 def admit_rows(
     incoming: DataFrame,
     stored: DataFrame,
@@ -186,27 +135,19 @@ def admit_rows(
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Judge incoming rows one at a time in ``order``, against the stored
-    rows and the rows accepted before them: ``arrival``, ``accepted`` and
-    ``reason`` (null when accepted).
-
-    Tests against the stored rows are set-based joins.  Acceptance among
-    incoming rows is sequential, but an incoming row can only be affected by
-    an earlier accepted row that contains its start, and such rows lie in
-    the same island of incoming spans; so the scan runs per (user, island),
-    in parallel, carrying only the accepted spans of the current island.  Rows with a null user or start can
-    never be accepted or affect others and are judged without the fold.
-    """
-    cols = [order, "user_id", "start_ts", "origin_id", "dest_id", "end_ts"]
-    rows = incoming.select(*cols)
-    keyed = rows.where(~any_null(KEY))
-    stored_keys = stored.where(~any_null(KEY)).select(*KEY).distinct()
-    stored_hit = start_conflicts(keyed.select(order, *KEY), stored, bucket_seconds=bucket_seconds)
-    stored_key = keyed.join(stored_keys, list(KEY), "left_semi")
-    flagged = _flags(keyed, order, {"_stored_hit": stored_hit, "_stored_key": stored_key})
-    spans = flagged.withColumn("_span_end", F.greatest(F.col("start_ts"), F.col("end_ts")))
-    isl = with_islands(spans, ("user_id",), "start_ts", "_span_end", "_island", bucket_seconds).drop("_span_end")
-    folded = scan_groups(isl, ["user_id", "_island"], [order], _admit_step, lambda state: None, ADMIT_SCHEMA)
-    unkeyed = rows.where(any_null(KEY)).select(
-        F.col(order).alias("arrival"), F.lit(False).alias("accepted"), F.lit("null").alias("reason")
-    )
-    return folded.unionByName(unkeyed).withColumnRenamed("arrival", order)
+    rows and the rows accepted before them: ``order``, ``accepted`` and
+    ``reason`` (null when accepted)."""
+    judged = judge_rows(incoming, stored, order, bucket_seconds)
+    return judged.select(order, F.col("reason").isNull().alias("accepted"), "reason")
+
+
+def refused_by(
+    incoming: DataFrame,
+    stored: DataFrame,
+    order: str = "arrival",
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """The trip that blocks each incoming row which ``admit_rows`` refuses for
+    an overlap, and whether the row is a mere copy of it."""
+    judged = judge_rows(incoming, stored, order, bucket_seconds).where("reason = 'overlap'").drop("reason")
+    return incoming.select(order, *KEY).join(judged, order)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from tripforge.operators import constraints, guard, intervals
+from tripforge.operators.admission import stored_near
 from tripforge.operators.constraints import KEY, any_null
 from tripforge.plans import export_jobs, trips
 from tripforge.session import run_dir
@@ -46,7 +47,8 @@ def order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraints.key_violations(_arrivals(spark, data_dir), _stored(spark, data_dir))
+    arrivals = _arrivals(spark, data_dir)
+    return constraints.key_violations(arrivals, stored_near(_stored(spark, data_dir), arrivals))
 
 
 def batch_self_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

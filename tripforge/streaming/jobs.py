@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripforge.functions.columns import parse_integer
-from tripforge.operators import guard, validate
+from tripforge.operators import constraints, guard, validate
 from tripforge.operators.constraints import KEY
 from tripforge.operators.intervals import point_in_interval_join
 from tripforge.plans import trips
 from tripforge.sources import sinks
+from tripforge.sources.trip_table import LOAD, TripTable
 
 BATCH = "batch_id"
 
@@ -126,39 +127,43 @@ def start_conflicts_result(spark: SparkSession, out_dir: str, schema) -> DataFra
 # Standing insert guard -------------------------------------------------------------
 
 
-def start_guard(
-    stream: DataFrame, stored: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Admit arriving trips into the final table.  Each batch is judged row
-    by row in arrival order against the stored trips plus the rows accepted
-    by earlier batches; accepted rows are appended to ``accepted/`` and
-    rejected ones recorded with their reason in ``rejected/``.  A replayed
-    batch reads only the accepted rows of earlier batches, so its own
-    earlier write cannot reject it."""
-    spark = stream.sparkSession
-    trip_schema = "arrival bigint, period string, user_id bigint, start_ts timestamp_ntz, origin_id int, dest_id int, end_ts timestamp_ntz, batch_id int"
+def guarded_table(stored: DataFrame, path: str) -> TripTable:
+    """The table that the guard keeps: it starts as ``stored`` and knows the
+    arrival number of every trip accepted later."""
+    start = stored.select(F.lit(None).cast("long").alias("arrival"), *guard.TRIP_COLUMNS)
+    return TripTable.create(start, path)
+
+
+def start_guard(stream: DataFrame, table: TripTable, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Admit arriving trips into the final table, one by one in arrival order.
+
+    What earlier batches accepted is in the table itself, and of it a batch
+    reads only its users' trips of its own months.  Accepted rows are appended
+    as the load after the batch's number, rejected ones are recorded with
+    their reason in ``rejected/``.  A replayed batch reads only earlier loads
+    and replaces its own, so its earlier write cannot reject it.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = sinks.materialize(batch)
-        earlier = _read_or_empty(spark, f"{out_dir}/accepted", trip_schema).where(F.col(BATCH) < batch_id)
-        target = stored.select(*guard.TRIP_COLUMNS).unionByName(earlier.select(*guard.TRIP_COLUMNS))
-        judged = sinks.materialize(guard.admit_rows(rows, target))
-        accepted = rows.join(judged.where("accepted").select("arrival"), "arrival", "left_semi")
-        accepted.select("arrival", *guard.TRIP_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/accepted", batch_id)
-        )
-        judged.where(~F.col("accepted")).select("arrival", "reason").write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/rejected", batch_id)
-        )
+        judged = guard.admit_rows(rows, table.read(before=batch_id + 1))
+        judged = sinks.materialize(rows.select("arrival", *guard.TRIP_COLUMNS).join(judged, "arrival"))
+        table.write(judged.where("accepted"), batch_id + 1)
+        judged.where("not accepted").select("arrival", "reason").write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True})
     ).start()
 
 
-def guard_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "arrival bigint, period string, user_id bigint, start_ts timestamp_ntz, origin_id int, dest_id int, end_ts timestamp_ntz, batch_id int"
-    return _read_or_empty(spark, f"{out_dir}/accepted", schema).drop(BATCH)
+def accepted_trips(table: TripTable) -> DataFrame:
+    """The incoming trips that the guard let in so far."""
+    return table.read().where(F.col(LOAD) > 0).select("arrival", *guard.TRIP_COLUMNS)
+
+
+def audited_table(table: TripTable) -> DataFrame:
+    """The whole table as it stands, each row with the first rule it breaks."""
+    return constraints.with_broken_rule(table.read().select(*guard.TRIP_COLUMNS, "arrival"))
 
 
 # Clean trip table ----------------------------------------------------------------------
