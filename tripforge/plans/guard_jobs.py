@@ -59,6 +59,12 @@ def admit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return guard.admit_rows(_arrivals(spark, data_dir), _stored(spark, data_dir))
 
 
+def explain_refused_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arrival that the guard refuses for an overlap, with the trip that
+    blocks it."""
+    return guard.refused_by(_arrivals(spark, data_dir), _stored(spark, data_dir))
+
+
 def guarded_append_batch(incoming: DataFrame, stored: DataFrame, append_path: str) -> DataFrame:
     """Append ``incoming`` to the table at ``append_path`` only if no row
     violates the guard or the table rules.  The batch is materialised first,

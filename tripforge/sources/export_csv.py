@@ -126,13 +126,14 @@ def export_file_report(
     )
 
 
-def read_trips_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_trips_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read export files from disk with the explicit nine-column text schema.
 
     Each file's first line is its header and is skipped.  Rows that do not
     have exactly nine fields keep their raw text in ``_corrupt_record``;
     ``file_name`` names the file a row came from.  Spark's reader skips blank
-    lines, which ``parse_export_lines`` reports instead.
+    lines, which ``parse_export_lines`` reports instead.  ``multi_line`` allows
+    line breaks inside quoted fields; each file is then read by one task.
     """
     schema = StructType([*EXPORT_SCHEMA.fields, StructField("_corrupt_record", StringType(), True)])
     df = (
@@ -144,6 +145,10 @@ def read_trips_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("enforceSchema", "true")
+        .option("multiLine", multi_line)
+        # What the parser reports for nothing between two separators.  The
+        # default, an empty string, would turn quoted empty fields to null too.
+        .option("nullValue", "\0")
         .csv(paths if isinstance(paths, str) else list(paths))
     )
     return df.withColumn("file_name", F.input_file_name())
