@@ -355,6 +355,31 @@ def overlap_pairs(
     )
 
 
+def start_counts(
+    df: DataFrame,
+    keys: Sequence[str] = ("user_id",),
+    start: str = "start_ts",
+    end: str = "end_ts",
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Per interval, how many intervals of the same key start in
+    ``(start, end]``, as ``overlaps``: the starts up to its end less those up to
+    its own start.
+
+    Starts and ends stand on one time line and are counted within each bucket
+    on top of the counts of earlier buckets, so no pairs are formed and a hot
+    key is split over many tasks.  (keys, start) must be unique.
+    """
+    ends = F.array(*[F.struct(F.col(c).alias("t"), F.lit(n).alias("opens")) for c, n in ((start, 1), (end, 0))])
+    line = df.select(*keys, start, end, F.inline(ends)).withColumn(BUCKET, time_bucket("t", bucket_seconds))
+    earlier = W.partitionBy(*keys).orderBy(BUCKET).rowsBetween(W.unboundedPreceding, -1)
+    carried = line.groupBy(*keys, BUCKET).agg(F.sum("opens").alias("_own")).select(*keys, BUCKET, F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_before"))
+    # A start at the very instant counts, in whatever order the two are sorted.
+    here = W.partitionBy(*keys, BUCKET).orderBy("t").rangeBetween(W.unboundedPreceding, W.currentRow)
+    rank = line.join(carried, [*keys, BUCKET]).withColumn("rank", F.col("_before") + F.sum("opens").over(here))
+    return rank.groupBy(*keys, start, end).agg((F.max("rank") - F.min("rank")).alias("overlaps"))
+
+
 def member_summary(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),

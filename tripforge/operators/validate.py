@@ -180,6 +180,16 @@ def type_export_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def typing_problem(malformed: Column) -> Column:
+    """Why a row does not type: ``fields`` where it has the wrong number of
+    them, else the first column whose present value is not of its type."""
+    typed = {"user_id": C.parse_integer, "origin_id": C.parse_int, "dest_id": C.parse_int, "created_at": C.parse_day_month_year}
+    problem = F.when(malformed, "fields")
+    for name, parse in typed.items():
+        problem = problem.when(C.fails_to_type(name, parse(name)), name)
+    return problem
+
+
 def rule_counts(ruled: DataFrame, rules: Sequence[str] = (*EXPORT_RULES, VALID), rule_col: str = "rule") -> DataFrame:
     """Row count per rule, with a zero for rules that no row falls under.
 

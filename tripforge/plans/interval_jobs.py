@@ -35,7 +35,7 @@ def overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.member_summary(_log(spark, data_dir)).select("user_id", "start_ts", "end_ts", "overlaps")
+    return intervals.start_counts(_log(spark, data_dir))
 
 
 def extended_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from tripforge.operators import validate
 from tripforge.operators.admission import stored_near
 from tripforge.operators.intervals import with_covered
 from tripforge.plans import trips
+from tripforge.session import run_dir
 from tripforge.sources import sinks
-from tripforge.sources.export_csv import read_trips_csv
+from tripforge.sources.export_csv import parse_export_lines, read_trips_csv
+from tripforge.sources.tables import read_table
 from tripforge.sources.trip_table import LOAD, TripTable
 
 #: Files that are cleaned at the same time.
@@ -67,3 +69,39 @@ def load_month_files(paths: Sequence[str], table: TripTable, report_dir: str, fi
 def loaded_trips(table: TripTable) -> DataFrame:
     """The whole table with the load that each trip came with."""
     return table.read().select(*trips.FINAL_COLUMNS, F.col(LOAD).alias("load_no"))
+
+
+def load_files_strict(lines: DataFrame, table_path: str) -> DataFrame:
+    """Load export files, given as their lines, into the raw import table at
+    ``table_path``, each whole or not at all.
+
+    A file with one row that does not type adds nothing and stops no other
+    file.  Returns one row per file: ``loaded``, ``rows_loaded``, ``bad_rows``,
+    and for a refused file the first bad line and its ``problem``.  Exactly the
+    rows that were judged are written.
+    """
+    parsed = parse_export_lines(lines).withColumn("problem", validate.typing_problem(F.col("malformed")))
+    rows = sinks.materialize(parsed.select("file_name", "line_no", *validate.EXPORT_COLUMNS, "problem"))
+    bad = F.col("problem").isNotNull()
+    judged = rows.groupBy("file_name").agg(F.count("*").alias("n"), F.count_if(bad).alias("bad"), F.min(F.when(bad, F.struct("line_no", "problem"))).alias("first"))
+    # A file that holds only its header has no rows and is loaded.
+    files = lines.select("file_name").distinct().join(judged, "file_name", "left").na.fill(0, ["n", "bad"])
+    report = sinks.materialize(
+        files.select(
+            "file_name",
+            (F.col("bad") == 0).alias("loaded"),
+            F.when(F.col("bad") == 0, F.col("n")).otherwise(0).alias("rows_loaded"),
+            F.col("bad").alias("bad_rows"),
+            F.col("first.line_no").alias("first_bad_line"),
+            F.col("first.problem").alias("problem"),
+        )
+    )
+    good = rows.join(report.where("loaded").select("file_name"), "file_name", "left_semi")
+    sinks.write_table(validate.type_export_rows(good).drop("bad"), table_path, "append")
+    return report
+
+
+def load_export_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which export files load into a new import table, and what is wrong with
+    the others."""
+    return load_files_strict(read_table(spark, data_dir, "export_lines"), f"{run_dir(spark, 'load_export_files_strict')}/import")
