@@ -162,29 +162,13 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(count, "a long, b long, common long, n long, m long")
 
 
-def shared_shingles(indexed: DataFrame) -> DataFrame:
-    """For each indexed set (``node``) its number of shingles that another
-    indexed set holds too."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            held = [np.frombuffer(s.as_buffer(), np.int64) for s in b.column("shingles")]
-            node = np.repeat(b.column("node").to_numpy(), [len(h) for h in held])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*held, np.zeros(0, np.int64)])), pa.array(node, pa.int64())], ["shingle", "node"])
-
-    sets = indexed.where("shingles is not null").select("node", "shingles")
-    own = sets.mapInArrow(rows, "shingle long, node long").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("node").agg(F.count("*").alias("own"))
-    total = sets.groupBy("node").agg((F.max(F.length("shingles")) / 8).cast("long").alias("n"))
-    return total.join(own, "node", "left").select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
-
-
 def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets such that sets of similarity ``percent`` or
     more are connected; every link is verified.
 
     ``keys`` has key, node, the set's size ``n`` and how many of its shingles
-    are ``shared`` with any other indexed set: no two sets can have more in
-    common than the lower of these.
+    are ``shared`` with any other document at most: no two sets can have more
+    in common than the lower of these.
     """
     sizes = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     # What copies have in common stands under the most keys with the most
@@ -215,13 +199,14 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return links
         # Under a key with sets that are not linked to the first one, those
         # sets stay, and the linked ones that are near enough to one of them.
-        # Sets that are connected already need no comparison with each other.
+        # Sets linked to the same one need no comparison with each other.
         apart = checked.withColumnsRenamed({"a": "first", "b": "node"})
         seen = grouped.drop("class").where("node != first").join(apart, ["first", "node"])
         nearest = seen.where("not linked").groupBy("key").agg(F.min("distance").alias("nearest"))
         stays = ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (100 - percent) / 100 - 1e-9)
         active = seen.join(nearest, "key").where(stays).select("key", "node", "central", "n", "shared")
-        active = active.join(components(links), "node", "left").select("key", "node", "central", "n", "shared", F.coalesce("component", "node").alias("class"))
+        joined = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("class"))
+        active = active.join(joined, "node", "left").withColumn("class", F.coalesce("class", "node"))
     return links
 
 
@@ -244,25 +229,28 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches):
             held = shingle_sets(split_words(b.column("text"), fold_case=True), size)
-            nodes, keys, blobs = [], [], []
+            nodes, keys, blobs, shared = [], [], [], []
             for s, known in zip(held, b.column("id").is_valid().to_pylist(), strict=True):
-                own = index_keys(s, frequencies.value.classes(s), percent) if known and len(s) else s[:0]
+                classes = frequencies.value.classes(s)
+                shared.append(int((classes > 0).sum()))
+                # A set that shares too little with all others together is
+                # similar to none; equal ones share everything.
+                able = known and len(s) and 100 * shared[-1] >= percent * len(s)
+                own = index_keys(s, classes, percent) if able else s[:0]
                 nodes.append(set_hash(s) if len(s) else None)
                 keys.append(own.view(np.int64))
                 blobs.append(s.tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [b.column("id"), pa.array([len(s) for s in held], pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(blobs, pa.binary())],
-                ["id", "n_shingles", "node", "keys", "shingles"],
+                [b.column("id"), pa.array([len(s) for s in held], pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(blobs, pa.binary()), pa.array(shared, pa.int64())],
+                ["id", "n_shingles", "node", "keys", "shingles", "shared"],
             )
 
-    indexed = materialize(rows.mapInArrow(index, "id long, n_shingles long, node long, keys array<long>, shingles binary"))
+    indexed = materialize(rows.mapInArrow(index, "id long, n_shingles long, node long, keys array<long>, shingles binary, shared long"))
     documents = indexed.select("id", "n_shingles", "node")
     firsts = documents.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("first"))
     # Equal sets are one node from here on, named by their smallest id.
-    named = materialize(indexed.where("size(keys) > 0").select("id", "node", "keys").join(firsts.withColumnRenamed("first", "id"), ["node", "id"]))
-    # One row of each set is enough to count by; a few more do no harm.
-    able = shared_shingles(may_hold(indexed, sieve(named))).where(100 * F.col("shared") >= percent * F.col("n"))
-    keys = materialize(named.join(able, "node").select(F.explode("keys").alias("key"), F.col("id").alias("node"), "n", "shared"))
+    named = indexed.where("size(keys) > 0").select("id", "node", "keys", F.col("n_shingles").alias("n"), "shared").join(firsts.withColumnRenamed("first", "id"), ["node", "id"])
+    keys = materialize(named.select(F.explode("keys").alias("key"), F.col("id").alias("node"), "n", "shared"))
     links = similar_sets(keys, indexed.where("shingles is not null").select(F.col("id").alias("node"), "shingles"), percent)
     reached = components(links).withColumnRenamed("node", "first")
     classes = firsts.join(reached, "first", "left").select("node", F.coalesce("component", "first").alias("class"))
