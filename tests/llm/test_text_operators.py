@@ -197,3 +197,13 @@ def test_empty_tables(spark):
     assert decontam.find_passages(documents(spark, [(1, "a")]), items).count() == 0
     assert pii.find_private(docs).count() == 0
     assert toxicity.score(docs, toxicity.train(docs, labels)).count() == 0
+
+
+def test_private_data_stage_keeps_every_row(spark):
+    rows = [(None, "mail ann@example.org now", "en"), (1, "call +49 30 1234567 89", "de"), (1, "another text", None), (2, None, "fr"), (None, None, None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", 5, 1) for i, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars long, id int")
+    got = corpus_pipeline.remove_private(spark, docs, "")
+    assert got.columns == list(corpus_pipeline.COLUMNS)
+    want = [(None, "mail [email] now", "en", "s", 16), (1, "call [phone]", "de", "s", 12), (1, "another text", None, "s", 12), (2, "", "fr", "s", 0), (None, "", None, "s", 0)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert corpus_pipeline.remove_private(spark, docs.limit(0), "").count() == 0

@@ -12,6 +12,8 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,17 @@ def spans_of(pattern: str, kind: str, place: int) -> str:
         a -> a.spans)"""
 
 
-def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """``id``, ``text`` (null: empty) and ``base``, the spans of personal data
-    sorted by start, then kind.  Positions count code points."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digits", F.expr("rlike(text, '[0-9]{2}|[0-9][. -][0-9]')"))
+    sorted by start, then kind.  Positions count code points.  Columns in
+    ``carry`` stay with their row, together in ``carried``."""
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), *carried).withColumn("digits", F.expr("rlike(text, '[0-9]{2}|[0-9][. -][0-9]')"))
     none = f"cast(array() as {SPAN})"
     for k, kind in enumerate(KINDS):
         found = spans_of(f"r'{PATTERNS[kind]}'", kind, k)
         rows = rows.withColumn(kind, F.expr(f"if({NEEDS[kind]}, filter({found}, x -> {RULES[kind]}), {none})"))
-    return rows.select("id", "text", F.array_sort(F.concat(*KINDS)).alias("base"))
+    return rows.select("id", "text", F.array_sort(F.concat(*KINDS)).alias("base"), *["carried"] * bool(carry))
 
 
 def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
@@ -126,13 +130,14 @@ def revealing_terms(found: DataFrame, reach: int = 60, support: int = 3, general
     return holders.join(strong, "term").select("id", "term", "action")
 
 
-def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """One row per input row: the id, ``text``, the ``base`` spans and all
     ``spans``, which add the revealing words (kinds generalised and removed)
     outside the base spans.  Null texts are empty; rows with a null id keep
-    their base spans only; rows that repeat an id share their words.
+    their base spans only; rows that repeat an id share their words.  Columns
+    in ``carry`` come along.
     """
-    found = find_entities(docs, id_col, text_col)
+    found = find_entities(docs, id_col, text_col, carry)
     terms = revealing_terms(found).groupBy("id").agg(*(F.array_join(F.array_sort(F.collect_set(F.when(F.col("action") == a, F.col("term")))), "|").alias(a) for a in ("generalised", "removed")))
     terms = materialize(terms)
     words = sieve(terms)
@@ -141,7 +146,7 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for k, action in enumerate(("generalised", "removed"), len(KINDS)):
         pattern = rf"concat(r'(?iu)(?<!\p{{L}})(?:', {action}, r')(?!\p{{L}})')"
         rows = rows.withColumn(action, F.expr(f"if(coalesce({action}, '') = '', cast(array() as {SPAN}), filter({spans_of(pattern, action, k)}, x -> not exists(base, b -> b.start < x.end and x.start < b.end)))"))
-    return rows.select(F.col("id").alias(id_col), "text", "base", F.array_sort(F.concat("base", "generalised", "removed")).alias("spans"))
+    return rows.select(F.col("id").alias(id_col), "text", "base", F.array_sort(F.concat("base", "generalised", "removed")).alias("spans"), *["carried.*"] * bool(carry))
 
 
 def joined(spans: str) -> str:
@@ -161,6 +166,7 @@ SANITISED = """aggregate(
     a -> concat(a.out, substring(text, cast(a.at + 1 as int))))"""
 
 
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and the text without personal data and revealing words."""
-    return find_private(docs, id_col, text_col).select(id_col, F.expr(SANITISED).alias(text_col))
+def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """Every row with its id, its text without personal data and revealing
+    words, and its columns in ``carry``."""
+    return find_private(docs, id_col, text_col, carry).select(id_col, F.expr(SANITISED).alias(text_col), *carry)

@@ -39,16 +39,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation formatted for training, checked by reading it back.
-
-    One more conversation, number -1, says what other templates use as control
-    strings; it shows that a text cannot open or close a turn.
-    """
-    said = "</s>[INST] ok [/INST]"
-    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    control = spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said)], "conv_id long, turn long, role string, text string")
-    done = chat.format_conversations(chat.rows_as_replies(turns.unionByName(control)))
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training, each
+    read back from its formatted text."""
+    done = chat.format_conversations(chat.rows_as_replies(turns))
 
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
