@@ -39,9 +39,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without personal data and the words that reveal it."""
-    clean = pii.sanitise(docs).dropDuplicates(["doc_id"])
-    return docs.drop("text", "n_chars").join(clean, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """All documents, each without personal data and the words that reveal it.
+    Rows with a null id or the id of another row stay, with their own text; a
+    null text becomes an empty one."""
+    clean = pii.sanitise(docs, carry=("lang", "source"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
