@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tripforge.operators import admission, guard
+from tripforge.operators import admission, guard, intervals
 from tripforge.sources.trip_table import TripTable
 
 BASE = datetime(2024, 3, 1)
@@ -103,3 +103,19 @@ def test_repeated_load_replaces_itself(spark, tmp_path):
     table.write(trip(2).limit(0), 2)
     assert sorted(r["start_ts"] for r in table.read().collect()) == [BASE, BASE + timedelta(days=40)]
     assert table.read(before=1).count() == 1
+
+
+def test_counts_and_ends_over_many_days(spark):
+    rng, rows = random.Random(6), {}
+    for _ in range(700):
+        start = BASE + timedelta(minutes=rng.randint(0, 9000))
+        rows[rng.choice([7, 7, 8]), start] = start + timedelta(minutes=rng.choice([0, 5, 40, 200, 2000]), microseconds=rng.choice([0, 3]))
+    want = {}
+    for (user, start), end in rows.items():
+        inside = [e for (u, s), e in rows.items() if u == user and start < s <= end]
+        want[user, start] = (end, len(inside), max([end, *inside]))
+    df = spark.createDataFrame([(*k, e) for k, e in rows.items()], "user_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    counts = {(r[0], r[1]): (r["end_ts"], r["overlaps"]) for r in intervals.start_counts(df, bucket_seconds=HOUR).collect()}
+    assert counts == {k: w[:2] for k, w in want.items()}
+    ends = {(r[0], r[1]): (r["end_ts"], r["extended_end"]) for r in intervals.with_extended_end(df, bucket_seconds=HOUR).collect()}
+    assert ends == {k: w[::2] for k, w in want.items()}

@@ -22,13 +22,17 @@ a task must hold for one key at a time.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripforge.functions.columns import epoch_seconds
+from tripforge.functions.columns import epoch_micros, epoch_seconds, plus_seconds
+from tripforge.operators.sequential import scan_groups
 
 DAY_SECONDS = 86400
 BUCKET = "_bucket"
@@ -380,36 +384,59 @@ def start_counts(
     return rank.groupBy(*keys, start, end).agg((F.max("rank") - F.min("rank")).alias("overlaps"))
 
 
-def member_summary(
+def _last_ends(pdf: pd.DataFrame, group_start: np.ndarray, state):
+    """One Arrow batch of a key's bucket, latest start first: the greatest end
+    among the later starts up to each row's own end.
+
+    State: the later intervals that end after all between them and the row, as
+    their negated starts (so that they ascend) and ends."""
+    starts, ends = state or ([], [])
+    out = []
+    for new, start, end in zip(group_start.tolist(), pdf["_start"].tolist(), pdf["_end"].tolist(), strict=True):
+        if new:
+            starts, ends = [], []
+        at = bisect_left(starts, -end)
+        out.append(max(end, ends[at]) if at < len(ends) else end)
+        while ends and ends[-1] <= end:
+            starts.pop()
+            ends.pop()
+        starts.append(-start)
+        ends.append(end)
+    return pdf.drop(columns=["_end", "_back"]).assign(_reach=out), (starts, ends)
+
+
+def with_extended_end(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),
     start: str = "start_ts",
     end: str = "end_ts",
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Per interval a: how many intervals of the same key start in
-    ``(a.start, a.end]`` (``overlaps``) and the greatest end among a and them
-    (``extended_end``).
-
-    The interval side is the left side of a left outer range join, so an
-    interval without members keeps a row; the per-interval aggregate is
-    partial, so a long interval with many members does not concentrate rows
-    before the shuffle.
+    """Per interval, the greatest end among itself and the intervals of the
+    same key that start in ``(start, end]``, as ``extended_end``.
+
+    No pairs are formed.  Within its own bucket an interval finds the answer
+    by a binary search among the later ones that matter.  One that ends in a
+    later bucket also takes the greatest end of that bucket's starts up to its
+    own end, and of each bucket between.  (keys, start) must be unique.
     """
-    a = df.select(*keys, start, end)
-    b = df.select(*keys, start, end)
-    a_b = a.withColumn(BUCKET, F.explode(F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds)))).alias("a")
-    b_b = b.withColumn(BUCKET, time_bucket(start, bucket_seconds)).alias("b")
-    cond = F.col(f"a.{BUCKET}") == F.col(f"b.{BUCKET}")
-    for k in keys:
-        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-    cond = cond & (F.col(f"a.{start}") < F.col(f"b.{start}")) & (F.col(f"b.{start}") <= F.col(f"a.{end}"))
-    joined = a_b.join(b_b, cond, "left")
-    return joined.groupBy(*[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{start}").alias(start)).agg(
-        F.first(F.col(f"a.{end}")).alias(end),
-        F.count(F.col(f"b.{start}")).alias("overlaps"),
-        F.greatest(F.first(F.col(f"a.{end}")), F.max(F.col(f"b.{end}"))).alias("extended_end"),
-    )
+    spans = df.select(*keys, F.col(start).alias("_at"), F.col(end).alias("_until"), time_bucket(start, bucket_seconds).alias(BUCKET), time_bucket(end, bucket_seconds).alias("_last"))
+    own = spans.select(*keys, BUCKET, "_at", epoch_micros("_at").alias("_start"), epoch_micros("_until").alias("_end")).withColumn("_back", -F.col("_start"))
+    schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys) + f", {BUCKET} long, _at timestamp_ntz, _start long, _reach long"
+    here = scan_groups(own, [*keys, BUCKET], ["_back"], _last_ends, lambda state: None, schema).select(*keys, "_at", "_reach")
+
+    crossing = spans.where(F.col("_last") > F.col(BUCKET))
+    probes = crossing.select(*keys, "_at", F.col("_until").alias("_t"), F.lit(None).cast("long").alias("_end"), F.col("_last").alias(BUCKET))
+    line = spans.select(*keys, F.lit(None).cast("timestamp_ntz").alias("_at"), F.col("_at").alias("_t"), epoch_micros("_until").alias("_end"), BUCKET).unionByName(probes)
+    upto = W.partitionBy(*keys, BUCKET).orderBy("_t").rangeBetween(W.unboundedPreceding, W.currentRow)
+    last = line.withColumn("_reach", F.max("_end").over(upto)).where("_at is not null").select(*keys, "_at", "_reach")
+
+    whole = spans.groupBy(*keys, F.col(BUCKET).alias("_day")).agg(F.max(epoch_micros("_until")).alias("_reach"))
+    between = crossing.where(F.col("_last") > F.col(BUCKET) + 1).join(whole, list(keys)).where((F.col("_day") > F.col(BUCKET)) & (F.col("_day") < F.col("_last"))).select(*keys, "_at", "_reach")
+
+    most = here.unionByName(last).unionByName(between).groupBy(*keys, F.col("_at").alias(start)).agg(F.max("_reach").alias("_reach"))
+    reach = plus_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("_reach").cast("decimal(20,0)") / 1_000_000)
+    return df.join(most, [*keys, start]).select(*df.columns, reach.alias("extended_end"))
 
 
 def first_member(

@@ -16,10 +16,11 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from tripforge.operators import constraints, guard, intervals
 from tripforge.operators.admission import stored_near
 from tripforge.operators.constraints import KEY, any_null
-from tripforge.plans import export_jobs, trips
+from tripforge.plans import export_jobs, load_jobs, trips
 from tripforge.session import run_dir
 from tripforge.sources import sinks
 from tripforge.sources.tables import read_table
+from tripforge.sources.trip_table import TripTable
 
 ARRIVALS = "trip_arrivals"
 STORED = "stored_trips"
@@ -219,15 +220,7 @@ def import_month_into_final(spark: SparkSession, data_dir: str) -> DataFrame:
     touch, so a clean trip is refused exactly when its start lies inside a
     stored trip of its user, and all others are appended."""
     out = run_dir(spark, "import_month_into_final")
+    table = TripTable.create(_stored(spark, data_dir), f"{out}/final")
     clean = export_jobs.import_clean_trips(export_jobs._raw(spark, data_dir), f"{out}/clean")
-    stored = _stored(spark, data_dir)
-    hit = guard.start_conflicts(clean.select(*KEY), stored)
-    judged = clean.join(hit.withColumn("_hit", F.lit(True)), list(KEY), "left").select(
-        *trips.FINAL_COLUMNS,
-        F.col("_hit").isNull().alias("accepted"),
-        F.when(F.col("_hit"), F.lit("overlap")).alias("reason"),
-    )
-    judged = sinks.materialize(judged)
-    sinks.write_table(judged.where("accepted").select(*trips.FINAL_COLUMNS), f"{out}/appended")
-    sinks.write_table(judged.where(~F.col("accepted")), f"{out}/refused")
-    return judged
+    judged = load_jobs.append_month(clean, table, 1, f"{out}/refused")
+    return judged.select(*trips.FINAL_COLUMNS, (~F.col("_covered")).alias("accepted"), F.when(F.col("_covered"), F.lit("overlap")).alias("reason"))

@@ -39,7 +39,7 @@ def overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extended_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.member_summary(_log(spark, data_dir)).select("user_id", "start_ts", "end_ts", "extended_end")
+    return intervals.with_extended_end(_log(spark, data_dir).select("user_id", "start_ts", "end_ts"))
 
 
 def first_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

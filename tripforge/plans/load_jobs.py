@@ -34,8 +34,9 @@ def clean_month_file(spark: SparkSession, path: str, report_path: str) -> DataFr
     return sinks.materialize(trips.clean_trips(rows.where(whole).select(*validate.EXPORT_COLUMNS)))
 
 
-def append_month(clean: DataFrame, table: TripTable, load: int, report_path: str) -> None:
-    """Append a month's clean trips to the table.
+def append_month(clean: DataFrame, table: TripTable, load: int, report_path: str) -> DataFrame:
+    """Append a month's clean trips to the table; returns all of them with
+    ``_covered``, whether one was refused.
 
     Clean trips of one user neither overlap nor touch, so a trip is refused
     exactly when it starts inside a trip that earlier loads left in the table;
@@ -44,6 +45,7 @@ def append_month(clean: DataFrame, table: TripTable, load: int, report_path: str
     judged = sinks.materialize(with_covered(clean, stored_near(table.read(before=load), clean)))
     table.write(judged.where("not _covered"), load)
     sinks.write_table(judged.where("_covered").drop("_covered"), report_path, "overwrite")
+    return judged
 
 
 def load_month_files(paths: Sequence[str], table: TripTable, report_dir: str, first_load: int = 1) -> None:
