@@ -5,7 +5,10 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import random
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -111,3 +114,26 @@ def test_derived_records_refer_to_their_source(spark):
         assert r["source_digest"] == source[page_id]["WARC-Payload-Digest"]
     assert got[1, "conversion"]["block"] == "One\ntwo <3\nlink"
     assert "title: A & B" in got[1, "metadata"]["block"] and "outlink: http://a.example/x" in got[1, "metadata"]["block"]
+
+
+def test_coded_bodies_and_other_records():
+    page = b"<title>t</title><p>one</p><p>" + b"two " * 500 + b"</p>"
+    packed = gzip.compress(page)
+    chunked = b"".join(b"%x;x=1\r\n%b\r\n" % (len(c), c) for c in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    for name, value, body in (("x", "y", page), ("CONTENT-encoding", "gzip", packed), ("content-encoding", "deflate", zlib.compress(page)), ("Transfer-Encoding", "chunked\r\nContent-Encoding: GZIP", chunked), ("Content-Encoding", "gzip", page)):
+        http = f"HTTP/1.1 200 OK\r\n{name}: {value}\r\n\r\n".encode() + body
+        record = warc.write_record("response", "<urn:uuid:1>", [("warc-target-uri", "http://a.example/"), ("WARC-PAYLOAD-DIGEST", "sha1:AB")], http)
+        metadata, conversion = warc.derive(record)
+        assert conversion["block"] == "one\n" + " ".join(["two"] * 500) and "title: t\r\n" in metadata["block"]
+        for made in (metadata, conversion):
+            assert dict(warc.read_headers(made["record"])[1])["WARC-Refers-To-Payload-Digest"] == made["source_digest"] == "sha1:AB"
+            assert made["target_uri"] == "http://a.example/"
+    assert warc.derive(warc.write_record("warcinfo", "<urn:uuid:2>", [], b"software: x\r\n")) == []
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<title>", "<title ", "<html ", "<p ", "<script ", "<a href=", "<!-- "])
+def test_unclosed_tags_take_no_time(tag):
+    record = warc.response_record("http://a.example/", "2024-01-01T00:00:00Z", tag * 20_000)
+    begun = time.process_time()
+    assert len(warc.derive(record)) == 2
+    assert time.process_time() - begun < 2

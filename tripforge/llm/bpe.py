@@ -152,7 +152,7 @@ class Codec:
             self.groups.clear()
             self.words.clear()
         # Each text as its added tokens (ids) and the groups between them.
-        cut = [[self.special.get(s) or s.split(" ") for s in (self.special_pattern.split(t) if self.special_pattern else [t])] for t in texts]
+        cut = [[self.special[s] if s in self.special else s.split(" ") for s in (self.special_pattern.split(t) if self.special_pattern else [t])] for t in texts]
         seen: set[str] = set()
         for sections in cut:
             for s in sections:

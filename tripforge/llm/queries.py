@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.llm import bpe, chat, decontam, embedding_dedup, packing, pii, quality, repeated_phrases, shingle_join, token_alignment, toxicity, warc
+from tripforge.llm import bpe, chat, decontam, embedding_dedup, packing, pii, quality, repeated_phrases, shingle_join, token_alignment, toxicity
 from tripforge.sources.tables import read_table
 
 
@@ -89,11 +89,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def derived_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metadata and plain-text records of all archived pages."""
-    return warc.derived_records(warc.archive_pages(read_table(spark, data_dir, "pages"), "2024-01-01T00:00:00Z"))
-
-
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings."""
     return embedding_dedup.link_vectors(read_table(spark, data_dir, "embeddings"))

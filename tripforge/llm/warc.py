@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1"
 # Elements whose content is no text, and elements that end a line.  A head holds
 # no text but in these, and its end tag may be left out, so it is no element here.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<title\b[^>]*>[^<]*+(?:<(?!/title\b|/head\b|body\b)[^<]*+)*+", re.S | re.I)
-_BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|hr|title|form|main|aside|td|th|dd|dt)\b[^>]*>", re.I)
+# A tag ends at the next one at the latest, so unclosed tags cost no second look.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<title\b[^<>]*>[^<]*+(?:<(?!/title\b|/head\b|body\b)[^<]*+)*+", re.S | re.I)
+_BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|hr|title|form|main|aside|td|th|dd|dt)\b[^<>]*>", re.I)
 _TAG = re.compile(r"</?[A-Za-z!?][^<>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^<>]*>", re.I), re.compile("</title", re.I)
+_LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_LANG = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 
 
 def digest(data: bytes) -> str:
@@ -72,19 +74,54 @@ def page_text(content: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A body without the sizes that chunked transfer puts between its parts;
+    what follows a size that can't be read is left out."""
+    out, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = re.fullmatch(rb"\s*([0-9A-Fa-f]+)\s*(?:;.*)?", body[at:end])
+        if not size or not int(size[1], 16):
+            break
+        at = end + 2 + int(size[1], 16)
+        out.append(body[end + 2 : at])
+        at += 2
+    return b"".join(out)
+
+
+def plain_body(http: dict[str, str], body: bytes) -> bytes:
+    """The body as its sender had it, before chunking and compression.  A body
+    that is not coded as its headers say stays as it is."""
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = joined_chunks(body) or body
+    if http.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+            try:
+                return zlib.decompressobj(form).decompress(body)
+            except zlib.error:
+                continue
+    return body
+
+
 def derive(response: bytes) -> list[dict]:
-    """The metadata and the conversion record of one response record."""
+    """The metadata and the conversion record of one response record; other
+    records give none."""
     _, headers, block = read_headers(response)
-    of = dict(headers)
-    status, http, body = read_headers(block[: int(of.get("Content-Length", len(block)))])
-    charset = re.search(r"charset=\"?([\w-]+)", dict((k.lower(), v) for k, v in http).get("content-type", ""))
+    of = {k.lower(): v for k, v in headers}
+    if of.get("warc-type", "").lower() != "response":
+        return []
+    length = of.get("content-length", "")
+    status, http, body = read_headers(block[: int(length)] if length.isdecimal() else block)
+    sent = {k.lower(): v for k, v in http}
+    body = plain_body(sent, body)
+    charset = re.search(r"charset=\"?([\w-]+)", sent.get("content-type", ""), re.I)
     try:
         content = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         content = body.decode("utf-8", "replace")
-    target, source, date = (of.get(k, "") for k in ("WARC-Target-URI", "WARC-Record-ID", "WARC-Date"))
+    target, source, date, payload = (of.get(k, "") for k in ("warc-target-uri", "warc-record-id", "warc-date", "warc-payload-digest"))
     title, lang = _TITLE.search(content), _LANG.search(content)
-    fields = [("title", html.unescape(title[1]))] if title else []
+    title_end = _TITLE_END.search(content, title.end()) if title else None
+    fields = [("title", html.unescape(content[title.end() : title_end.start()]))] if title_end else []
     fields += [("language", lang[1])] if lang else []
     fields += [("source-status", status), *((f"source-{k.lower()}", v) for k, v in http)]
     for m in _LINK.finditer(content):
@@ -102,8 +139,10 @@ def derive(response: bytes) -> list[dict]:
         data = text.encode("utf-8", "replace")
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
         links = [("WARC-Refers-To", source), ("WARC-Refers-To-Target-URI", target), ("WARC-Refers-To-Date", date)]
+        # No standard field names the digest of another record's payload.
+        links += [("WARC-Refers-To-Payload-Digest", payload)] if payload else []
         record = write_record(kind, record_id, [("WARC-Target-URI", target), ("WARC-Date", date), *links, ("Content-Type", form)], data)
-        out.append({"type": kind, "record_id": record_id, "refers_to": source, "target_uri": target, "source_digest": of.get("WARC-Payload-Digest", ""), "block_digest": digest(data), "block": text, "record": record})
+        out.append({"type": kind, "record_id": record_id, "refers_to": source, "target_uri": target, "source_digest": payload, "block_digest": digest(data), "block": text, "record": record})
     return out
 
 
@@ -122,8 +161,8 @@ def archive_pages(pages: DataFrame, date: str, id_col: str = "page_id", url_col:
 def derived_records(responses: DataFrame, id_col: str = "page_id") -> DataFrame:
     """Two rows for each response record (column ``record``): its metadata and
     its conversion to text, with ``refers_to``, ``target_uri``, digests, the
-    text of the ``block`` and the whole ``record`` as bytes.  Null records give
-    no rows."""
+    text of the ``block`` and the whole ``record`` as bytes.  Null records and
+    those of other types give no rows."""
     columns = ["type", "record_id", "refers_to", "target_uri", "source_digest", "block_digest", "block", "record"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
