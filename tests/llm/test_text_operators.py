@@ -112,19 +112,31 @@ def half_similar(seed: int, rows: int) -> list[tuple[int, str | None]]:
     return out
 
 
-def test_small_sets_share_a_key():
-    five = np.sort(np.random.default_rng(2).integers(0, 2**63, 5).astype(np.uint64))
-    frequent = np.full(5, 2)
-    keys = set(shingle_join.index_keys(five, frequent, 80).tolist())
-    for i in range(5):
-        assert keys & set(shingle_join.index_keys(np.delete(five, i), frequent[1:], 80).tolist())
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_keys(percent):
+    rng = np.random.default_rng(2)
+    for n in [*range(1, 30), 60, 200]:
+        for _ in range(60):
+            # Two sets that are just similar enough, as one differs from the
+            # other by shingles left out and shingles added.
+            base = rng.integers(0, 2**63, n).astype(np.uint64)
+            out = rng.integers(0, shingle_join.spare(n, percent) + 1)
+            new = max(100 * (n - out) // percent - n, 0)
+            x, y = np.sort(base), np.sort(np.concatenate([base[out:], rng.integers(0, 2**63, new).astype(np.uint64)]))
+            early = [set(s[: shingle_join.spare(len(s), percent) + 1].tolist()) for s in (x, y)]
+            assert early[0] & early[1]
+            least = shingle_join.least_shared(-(-percent * n // 100))
+            longer = [set(s[: shingle_join.spare(len(s), percent) + shingle_join.least_shared(len(s))].tolist()) for s in (x, y)]
+            assert len(longer[0] & longer[1]) >= least
+            if (out or new) and not all(shingle_join.runs_are_not_enough(len(s), percent) for s in (x, y)):
+                assert set(shingle_join.run_keys(x, percent).tolist()) & set(shingle_join.run_keys(y, percent).tolist())
 
 
 @pytest.mark.parametrize(
-    ("rows", "bits", "size", "percent"),
-    [(copies(60, 60, 500), 12, 4, 85), (copies(3000, 3000, 500), 22, 4, 85), (half_similar(5, 250), 22, 4, 85), (copies(60, 60, 500), 12, 5, 80), (half_similar(5, 250), 22, 5, 80)],
+    ("rows", "frequent", "size", "percent"),
+    [(copies(60, 60, 500), 1, 4, 85), (copies(3000, 3000, 500), 16, 4, 85), (half_similar(5, 250), 16, 4, 85), (copies(60, 60, 500), 1, 5, 80), (half_similar(5, 250), 16, 5, 80)],
 )
-def test_shingle_classes(spark, rows, bits, size, percent):
+def test_shingle_classes(spark, rows, frequent, size, percent):
     sets = {}
     for i, t in rows:
         w = WORD.findall((t or "").translate(FOLD))
@@ -136,7 +148,7 @@ def test_shingle_classes(spark, rows, bits, size, percent):
             if a < b and common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    got = {r[0]: (r[1], r[2]) for r in shingle_join.link_documents(documents(spark, rows), size=size, percent=percent, bits=bits).collect()}
+    got = {r[0]: (r[1], r[2]) for r in shingle_join.link_documents(documents(spark, rows), size=size, percent=percent, frequent=frequent).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
@@ -192,7 +204,7 @@ def test_negation_and_reported_speech_lower_a_clause():
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a")]).limit(0), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    assert shingle_join.link_documents(docs, bits=12).count() == 0
+    assert shingle_join.link_documents(docs).count() == 0
     assert repeated_phrases.remove_repeated(docs).count() == 0
     assert decontam.find_passages(documents(spark, [(1, "a")]), items).count() == 0
     assert pii.find_private(docs).count() == 0

@@ -1,14 +1,15 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-Shingles are put in one global order: those held by one document only, rare
-ones, then frequent ones.  Two sets that are similar enough share a shingle
-early in that order, so most documents, whose first shingles are their own,
-need no index entry at all.  Rare shingles are indexed one by one.  Sets whose
-early shingles are all frequent get longer prefixes, in which similar sets
-must share a run of three neighbouring frequent shingles; these combinations
-are indexed in place of single shingles.  Sets so small that a similar one may
-share no such run have keys of both sorts.  Sets found under the same key are
-verified exactly.
+The shingles of a set are ordered by their hashes.  Sets that are similar
+enough share one of their first shingles, their prefix, and more of them in a
+longer prefix.  The shingles of the longer prefixes are counted exactly over
+all distinct sets, and a set that shares too few of them with others is left
+out.  Of the other sets, rare prefix shingles are indexed one by one.  Sets
+with frequent shingles in their prefix, such as those of common passages, get
+a still longer prefix, in which similar sets must share a run of three
+neighbouring shingles; these combinations are indexed in place of the frequent
+ones.  Sets so small that a similar one may share no such run have keys of both
+sorts.  Sets found under the same key are verified exactly.
 
 Under each key the sets are compared with one of them first.  Those similar to
 it need no comparison with each other, and by the triangle inequality of the
@@ -31,9 +32,9 @@ from tripforge.llm.sieve import may_hold, sieve
 from tripforge.llm.words import Words, grams, mix, pieces, split_words
 from tripforge.sources.sinks import materialize
 
-#: Shingles in more documents than this are frequent.
+#: Shingles in the prefixes of more sets than this are frequent.
 FREQUENT = 16
-#: Neighbouring frequent shingles that make one key.
+#: Neighbouring shingles that make one key.
 RUN = 3
 #: Rounds of comparisons with one set per key before all pairs that are left
 #: are compared.
@@ -42,7 +43,6 @@ ROUNDS = 2
 LOWEST = 32
 #: From this many shingles on, sets of similarity 0.8 or more share a run.
 SMALL = 16
-_SLICES = 256
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -62,58 +62,15 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(total * np.uint64(3) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-class Frequencies:
-    """How many documents hold a shingle: one, up to ``FREQUENT`` or more.
+def spare(n: int, percent: int) -> int:
+    """How many shingles of a set of ``n`` a similar set may lack."""
+    return (100 - percent) * n // 100
 
-    Shingles share 2 ** ``bits`` counters.  A shingle can so be taken for a
-    more frequent one, in the same way in all documents, which costs keys but
-    no links.  The size is fixed, so this is safe to broadcast.
-    """
-
-    def __init__(self, bits: int, shared: bytes, frequent: bytes):
-        self.bits, self.flags = bits, (np.frombuffer(shared, np.uint8), np.frombuffer(frequent, np.uint8))
-
-    def classes(self, shingles: np.ndarray) -> np.ndarray:
-        """0 for one document, 1 for rare and 2 for frequent shingles."""
-        cell = (shingles >> np.uint64(64 - self.bits)).astype(np.int64)
-        return sum((f[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 for f in self.flags)
-
-
-def packed(ascending: np.ndarray) -> bytes:
-    """Ascending 32-bit numbers as their differences, byte by byte; most high
-    bytes are 0, which a compressed shuffle stores in next to nothing."""
-    return np.diff(ascending, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def unpacked(data: pa.Buffer) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.int64)
-
-
-def count_shingles(rows: DataFrame, size: int, bits: int) -> Frequencies:
-    """Count all shingles of all documents, in slices of the counters."""
-    width = 1 << (bits - 8)
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, size=16 << 20):
-            held = [(s >> np.uint64(64 - bits)).astype(np.uint32) for part in pieces(iter([b])) for s in shingle_sets(split_words(part.column("text"), fold_case=True), size)]
-            cell = np.sort(np.concatenate(held))
-            # Only whether a counter passes the limit matters, so a task sends
-            # no counter more often than that.
-            cell = cell[np.concatenate([np.ones(min(len(cell), FREQUENT + 1), bool), cell[FREQUENT + 1 :] != cell[: -FREQUENT - 1]])]
-            edges = np.searchsorted(cell, np.arange(_SLICES + 1, dtype=np.int64) * width)
-            part = [packed(cell[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(part, pa.binary())], ["slice", "cells"])
 
-    def flags(key: tuple, part: pa.Table) -> pa.Table:
-        count = np.zeros(width, np.uint16)
-        for c in part.column("cells"):
-            cell, n = np.unique(unpacked(c.as_buffer()) - key[0].as_py() * width, return_counts=True)
-            count[cell] = np.minimum(count[cell] + n, FREQUENT + 1)
-        return pa.table({"slice": [key[0]], "shared": [np.packbits(count > 1).tobytes()], "frequent": [np.packbits(count > FREQUENT).tobytes()]})
-
-    found = {r["slice"]: r for r in rows.mapInArrow(cells, "slice int, cells binary").groupBy("slice").applyInArrow(flags, "slice int, shared binary, frequent binary").collect()}
-    empty = {"shared": bytes(width // 8), "frequent": bytes(width // 8)}
-    return Frequencies(bits, *(b"".join(found.get(i, empty)[k] for i in range(_SLICES)) for k in ("shared", "frequent")))
+def least_shared(n: int) -> int:
+    """How many shingles two similar sets of ``n`` or more share among the
+    first ``spare(n) + least_shared(n)`` of each."""
+    return 1 + n // 10
 
 
 def runs_may_miss(union: int, percent: int) -> bool:
@@ -124,24 +81,19 @@ def runs_may_miss(union: int, percent: int) -> bool:
     return common < union and common <= (RUN - 1) * (union - common + 1)
 
 
-def index_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of one set: any set that is similar enough but not equal has
-    one of them too."""
+def runs_are_not_enough(n: int, percent: int) -> bool:
+    """Whether a set of ``n`` shingles may have a similar one without a
+    common run."""
+    return any(runs_may_miss(u, percent) for u in range(n, min(100 * n // percent, SMALL) + 1))
+
+
+def run_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Runs of neighbouring shingles, one of which any similar set has too
+    unless ``runs_are_not_enough``."""
     n = len(shingles)
-    spare = n - -(-percent * n // 100)  # shingles that a similar set may lack
-    rare = shingles[classes == 1]
-    own = int((classes == 0).sum())
-    keys = rare[: max(spare + 1 - own, 0)]
-    if own + len(rare) > spare:
-        return keys
-    frequent = shingles[classes == 2]
     union = 100 * n // percent
     breaks = union - -(-percent * union // 100)
-    reach = (RUN - 1) * (breaks + 1) + 1 + spare
-    runs = np.unique(grams(frequent[:reach], RUN))
-    if any(runs_may_miss(u, percent) for u in range(n, min(union, SMALL) + 1)):
-        return np.concatenate([keys, frequent[: spare + 1 - own - len(rare)], runs])
-    return np.concatenate([keys, runs])
+    return np.unique(grams(shingles[: (RUN - 1) * (breaks + 1) + 1 + spare(n, percent)], RUN))
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -166,9 +118,7 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets such that sets of similarity ``percent`` or
     more are connected; every link is verified.
 
-    ``keys`` has key, node, the set's size ``n`` and how many of its shingles
-    are ``shared`` with any other document at most: no two sets can have more
-    in common than the lower of these.
+    ``keys`` has key, node and the set's size ``n``.
     """
     sizes = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     # What copies have in common stands under the most keys with the most
@@ -187,8 +137,8 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             # among the lowest of both, and distinct() sees to the rest.
             lowest = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("key"))).where(F.col("rank") <= LOWEST)
             ranked = materialize(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node"))
-            other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("shared").alias("most"), F.col("lowest").alias("others"))
-            able = f"100 * least(shared, most) >= {percent} * (n + m - least(shared, most))"
+            other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("lowest").alias("others"))
+            able = f"100 * least(n, m) >= {percent} * greatest(n, m)"
             first = "coalesce(array_min(array_intersect(lowest, others)), key) >= key"
             pairs = ranked.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able} and {first}").select("a", "b").distinct()
         union = F.col("n") + F.col("m") - F.col("common")
@@ -204,13 +154,28 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         seen = grouped.drop("class").where("node != first").join(apart, ["first", "node"])
         nearest = seen.where("not linked").groupBy("key").agg(F.min("distance").alias("nearest"))
         stays = ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (100 - percent) / 100 - 1e-9)
-        active = seen.join(nearest, "key").where(stays).select("key", "node", "central", "n", "shared")
+        active = seen.join(nearest, "key").where(stays).select("key", "node", "central", "n")
         joined = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("class"))
         active = active.join(joined, "node", "left").withColumn("class", F.coalesce("class", "node"))
     return links
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, percent: int = 85, bits: int = 27) -> DataFrame:
+def set_keys(sets: DataFrame, percent: int, frequent: int) -> tuple[DataFrame, DataFrame]:
+    """Keys of single rare shingles (key, node, n), and the nodes that need
+    runs as well.  ``sets`` has node, n and ``early``, the first shingles."""
+    held = sets.select("node", "n", F.posexplode("early").alias("place", "key"))
+    counts = held.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    prefix = f"place <= {100 - percent} * n div 100"
+    shared = materialize(held.join(counts, "key").select("key", "node", "n", F.expr(prefix).alias("first"), (F.col("sets") > frequent).alias("frequent")))
+    # The smallest similar set decides how many shingles must be shared.
+    least = f"1 + ({percent} * n + 99) div 100 div 10"
+    able = materialize(shared.groupBy("node", "n").agg(F.count("*").alias("shared"), F.max(F.expr("first and frequent")).alias("runs")).where(f"shared >= {least}").select("node", "n", "runs"))
+    both = [n for n in range(1, SMALL + 1) if runs_are_not_enough(n, percent)]
+    single = shared.where(F.col("first") & (~F.col("frequent") | F.col("n").isin(both)))
+    return single.join(able.select("node", "n"), ["node", "n"]).select("key", "node", "n"), able
+
+
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, percent: int = 85, frequent: int = FREQUENT) -> DataFrame:
     """Classes of near-duplicate documents: one row per input row with the
     id, ``n_shingles`` and ``component_id``, the smallest id that it reaches by
     links.
@@ -219,39 +184,48 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Jaccard similarity of ``percent`` / 100 or more (80 at least); A-Z count
     as a-z.  A document of fewer words is one shingle.  Null and empty texts
     are linked with nothing.  A row with a null id has a null component and
-    links nothing; rows that repeat an id are one document.
+    links nothing; rows that repeat an id are one document.  ``frequent``
+    decides which keys are used and has no effect on the result.
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be from 80 to 100")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    frequencies = rows.sparkSession.sparkContext.broadcast(count_shingles(rows.where("id is not null"), size, bits))
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches):
             held = shingle_sets(split_words(b.column("text"), fold_case=True), size)
-            nodes, keys, blobs, shared = [], [], [], []
-            for s, known in zip(held, b.column("id").is_valid().to_pylist(), strict=True):
-                classes = frequencies.value.classes(s)
-                shared.append(int((classes > 0).sum()))
-                # A set that shares too little with all others together is
-                # similar to none; equal ones share everything.
-                able = known and len(s) and 100 * shared[-1] >= percent * len(s)
-                own = index_keys(s, classes, percent) if able else s[:0]
-                nodes.append(set_hash(s) if len(s) else None)
-                keys.append(own.view(np.int64))
-                blobs.append(s.tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [b.column("id"), pa.array([len(s) for s in held], pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(blobs, pa.binary()), pa.array(shared, pa.int64())],
-                ["id", "n_shingles", "node", "keys", "shingles", "shared"],
+                [
+                    b.column("id"),
+                    pa.array([len(s) for s in held], pa.int64()),
+                    pa.array([set_hash(s) if len(s) else None for s in held], pa.int64()),
+                    pa.array([s[: spare(len(s), percent) + least_shared(len(s))].view(np.int64) for s in held], pa.list_(pa.int64())),
+                ],
+                ["id", "n_shingles", "node", "early"],
             )
 
-    indexed = materialize(rows.mapInArrow(index, "id long, n_shingles long, node long, keys array<long>, shingles binary, shared long"))
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches):
+            held = shingle_sets(split_words(b.column("text"), fold_case=True), size)
+            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array([s.tobytes() for s in held], pa.binary())], ["node", "shingles"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in (b for b in batches if b.num_rows):
+            held = [np.frombuffer(v.as_buffer(), np.uint64) for v in b.column("shingles")]
+            keys = [run_keys(s, percent).view(np.int64) for s in held]
+            each = [len(k) for k in keys]
+            columns = [np.concatenate(keys), np.repeat(np.asarray(b.column("node")), each), np.repeat([len(s) for s in held], each)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "node", "n"])
+
+    indexed = materialize(rows.mapInArrow(first_shingles, "id long, n_shingles long, node long, early array<long>"))
     documents = indexed.select("id", "n_shingles", "node")
     firsts = documents.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("first"))
     # Equal sets are one node from here on, named by their smallest id.
-    named = indexed.where("size(keys) > 0").select("id", "node", "keys", F.col("n_shingles").alias("n"), "shared").join(firsts.withColumnRenamed("first", "id"), ["node", "id"])
-    keys = materialize(named.select(F.explode("keys").alias("key"), F.col("id").alias("node"), "n", "shared"))
-    links = similar_sets(keys, indexed.where("shingles is not null").select(F.col("id").alias("node"), "shingles"), percent)
+    distinct = indexed.join(firsts.withColumnRenamed("first", "id"), ["node", "id"]).select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "early")
+    single, able = set_keys(materialize(distinct), percent, frequent)
+    sets = materialize(may_hold(rows.where("id is not null"), sieve(able, "node")).mapInArrow(whole_sets, "node long, shingles binary"))
+    common = may_hold(sets, sieve(able.where("runs"), "node"), "node").mapInArrow(runs, "key long, node long, n long")
+    links = similar_sets(materialize(single.unionByName(common)), sets, percent)
     reached = components(links).withColumnRenamed("node", "first")
     classes = firsts.join(reached, "first", "left").select("node", F.coalesce("component", "first").alias("class"))
     return documents.join(classes, "node", "left").select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("class", "id")).alias("component_id"))
