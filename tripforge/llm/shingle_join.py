@@ -6,10 +6,10 @@ longer prefix.  The shingles of the longer prefixes are counted exactly over
 all distinct sets, and a set that shares too few of them with others is left
 out.  Of the other sets, rare prefix shingles are indexed one by one.  Sets
 with frequent shingles in their prefix, such as those of common passages, get
-a still longer prefix, in which similar sets must share a run of three
-neighbouring shingles; these combinations are indexed in place of the frequent
-ones.  Sets so small that a similar one may share no such run have keys of both
-sorts.  Sets found under the same key are verified exactly.
+a still longer prefix, in which similar sets must share two neighbouring
+shingles; these combinations are indexed in place of the frequent ones.  Sets
+so small that a similar one may share no such run have keys of both sorts.
+Sets found under the same key are verified exactly.
 
 Under each key the sets are compared with one of them first.  Those similar to
 it need no comparison with each other, and by the triangle inequality of the
@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from tripforge.llm.components import components
 from tripforge.llm.sieve import may_hold, sieve
 from tripforge.llm.words import Words, grams, mix, pieces, split_words
-from tripforge.sources.sinks import materialize
+from tripforge.session import run_dir
 
 #: Shingles in the prefixes of more sets than this are frequent.
 FREQUENT = 16
 #: Neighbouring shingles that make one key.
-RUN = 3
+RUN = 2
 #: Rounds of comparisons with one set per key before all pairs that are left
 #: are compared.
 ROUNDS = 2
@@ -45,6 +45,15 @@ LOWEST = 32
 SMALL = 16
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Cut lineage by a table in the shared folder: compressed columns take a
+    third of the space of checkpointed rows, and their known size lets Spark
+    choose the joins."""
+    path = run_dir(df.sparkSession, "links")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """The distinct shingles of each text, sorted; a text of fewer words is
     one shingle, a text without words has none."""
@@ -70,7 +79,7 @@ def spare(n: int, percent: int) -> int:
 def least_shared(n: int) -> int:
     """How many shingles two similar sets of ``n`` or more share among the
     first ``spare(n) + least_shared(n)`` of each."""
-    return 1 + n // 10
+    return 1 + n // 20
 
 
 def runs_may_miss(union: int, percent: int) -> bool:
@@ -124,11 +133,11 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # What copies have in common stands under the most keys with the most
     # sets, so the set they were made from is compared with them first.
     central = keys.join(sizes, "key").groupBy("node").agg(F.sum("sets").alias("central"))
-    active = materialize(keys.join(central, "node").withColumn("class", F.col("node")))
+    active = stored(keys.join(central, "node").withColumn("class", F.col("node")))
     links = None
     for turn in range(ROUNDS + 1):
         held = active.groupBy("key").agg(F.max(F.struct("central", "node")).alias("top"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        grouped = materialize(active.join(held.select("key", F.col("top.node").alias("first")), "key"))
+        grouped = stored(active.join(held.select("key", F.col("top.node").alias("first")), "key"))
         if turn < ROUNDS:
             pairs = grouped.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         else:
@@ -136,13 +145,13 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             # the first one; a later one is known by a common key before it
             # among the lowest of both, and distinct() sees to the rest.
             lowest = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("key"))).where(F.col("rank") <= LOWEST)
-            ranked = materialize(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node"))
+            ranked = stored(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node"))
             other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("lowest").alias("others"))
             able = f"100 * least(n, m) >= {percent} * greatest(n, m)"
             first = "coalesce(array_min(array_intersect(lowest, others)), key) >= key"
             pairs = ranked.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able} and {first}").select("a", "b").distinct()
         union = F.col("n") + F.col("m") - F.col("common")
-        checked = materialize(compare(materialize(pairs), sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
+        checked = stored(compare(stored(pairs), sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
         found = checked.where("linked").select("a", "b")
         links = found if links is None else links.unionByName(found)
         if turn == ROUNDS or checked.where("not linked").isEmpty():
@@ -166,10 +175,10 @@ def set_keys(sets: DataFrame, percent: int, frequent: int) -> tuple[DataFrame, D
     held = sets.select("node", "n", F.posexplode("early").alias("place", "key"))
     counts = held.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     prefix = f"place <= {100 - percent} * n div 100"
-    shared = materialize(held.join(counts, "key").select("key", "node", "n", F.expr(prefix).alias("first"), (F.col("sets") > frequent).alias("frequent")))
+    shared = stored(held.join(counts, "key").select("key", "node", "n", F.expr(prefix).alias("first"), (F.col("sets") > frequent).alias("frequent")))
     # The smallest similar set decides how many shingles must be shared.
-    least = f"1 + ({percent} * n + 99) div 100 div 10"
-    able = materialize(shared.groupBy("node", "n").agg(F.count("*").alias("shared"), F.max(F.expr("first and frequent")).alias("runs")).where(f"shared >= {least}").select("node", "n", "runs"))
+    least = f"1 + ({percent} * n + 99) div 100 div 20"
+    able = stored(shared.groupBy("node", "n").agg(F.count("*").alias("shared"), F.max(F.expr("first and frequent")).alias("runs")).where(f"shared >= {least}").select("node", "n", "runs"))
     both = [n for n in range(1, SMALL + 1) if runs_are_not_enough(n, percent)]
     single = shared.where(F.col("first") & (~F.col("frequent") | F.col("n").isin(both)))
     return single.join(able.select("node", "n"), ["node", "n"]).select("key", "node", "n"), able
@@ -217,15 +226,15 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = [np.concatenate(keys), np.repeat(np.asarray(b.column("node")), each), np.repeat([len(s) for s in held], each)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "node", "n"])
 
-    indexed = materialize(rows.mapInArrow(first_shingles, "id long, n_shingles long, node long, early array<long>"))
+    indexed = stored(rows.mapInArrow(first_shingles, "id long, n_shingles long, node long, early array<long>"))
     documents = indexed.select("id", "n_shingles", "node")
     firsts = documents.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("first"))
     # Equal sets are one node from here on, named by their smallest id.
     distinct = indexed.join(firsts.withColumnRenamed("first", "id"), ["node", "id"]).select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "early")
-    single, able = set_keys(materialize(distinct), percent, frequent)
-    sets = materialize(may_hold(rows.where("id is not null"), sieve(able, "node")).mapInArrow(whole_sets, "node long, shingles binary"))
+    single, able = set_keys(distinct, percent, frequent)
+    sets = stored(may_hold(rows.where("id is not null"), sieve(able, "node")).mapInArrow(whole_sets, "node long, shingles binary"))
     common = may_hold(sets, sieve(able.where("runs"), "node"), "node").mapInArrow(runs, "key long, node long, n long")
-    links = similar_sets(materialize(single.unionByName(common)), sets, percent)
+    links = similar_sets(stored(single.unionByName(common)), sets, percent)
     reached = components(links).withColumnRenamed("node", "first")
     classes = firsts.join(reached, "first", "left").select("node", F.coalesce("component", "first").alias("class"))
     return documents.join(classes, "node", "left").select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("class", "id")).alias("component_id"))
