@@ -123,6 +123,20 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(count, "a long, b long, common long, n long, m long")
 
 
+def shared_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``shared``, how many shingles of each node any other of the nodes may
+    have too: no two of them can have more in common than the lower number."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in (b for b in batches if b.num_rows):
+            held = [np.frombuffer(v.as_buffer(), np.int64) for v in b.column("shingles")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.asarray(b.column("node")), [len(s) for s in held])), pa.array(np.concatenate(held))], ["node", "shingle"])
+
+    held = may_hold(sets, sieve(nodes, "node"), "node").mapInArrow(shingles, "node long, shingle long")
+    common = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    return held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+
+
 def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets such that sets of similarity ``percent`` or
     more are connected; every link is verified.
@@ -145,9 +159,9 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             # the first one; a later one is known by a common key before it
             # among the lowest of both, and distinct() sees to the rest.
             lowest = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("key"))).where(F.col("rank") <= LOWEST)
-            ranked = stored(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node"))
-            other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("lowest").alias("others"))
-            able = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+            ranked = stored(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node").join(shared_shingles(grouped.select("node"), sets), "node"))
+            other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("shared").alias("most"), F.col("lowest").alias("others"))
+            able = f"100 * least(shared, most) >= {percent} * (n + m - least(shared, most))"
             first = "coalesce(array_min(array_intersect(lowest, others)), key) >= key"
             pairs = ranked.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able} and {first}").select("a", "b").distinct()
         union = F.col("n") + F.col("m") - F.col("common")
