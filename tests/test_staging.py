@@ -11,6 +11,7 @@ from datetime import timedelta
 
 import pytest
 
+from tripforge.functions import columns as C
 from tripforge.operators.validate import EXPORT_COLUMNS
 from tripforge.plans import trips
 
@@ -57,3 +58,12 @@ def test_literal_migration_ranks_duration_text(spark):
     assert got[(2, "03/01/2024 09:00")].duration_text == "0H 9MIN 0SEG"
     # The literal shape needs one or two characters before each unit.
     assert (3, "3/1/2024 9:00") not in got and (3, "03/01/2024 09:00") not in got
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_staging_matches_each_duration_once(spark):
+    staged = trips.stage_trips(spark.createDataFrame(ROWS + BAD, SCHEMA), strict=False)
+    assert _plan(staged).count(C.DURATION_GRAMMAR) == 1
