@@ -12,6 +12,7 @@ from datetime import timedelta
 import pytest
 
 from tripforge.functions import columns as C
+from tripforge.operators import dedup
 from tripforge.operators.validate import EXPORT_COLUMNS
 from tripforge.plans import trips
 
@@ -67,3 +68,13 @@ def _plan(df) -> str:
 def test_staging_matches_each_duration_once(spark):
     staged = trips.stage_trips(spark.createDataFrame(ROWS + BAD, SCHEMA), strict=False)
     assert _plan(staged).count(C.DURATION_GRAMMAR) == 1
+
+
+def test_exact_duplicates_group_only_rows_whose_hash_repeats(spark):
+    torn = (None, *ROWS[0][1:])
+    # Equal but for a null in another column, which the hash does not tell apart.
+    shifted = [(None, "1", *ROWS[0][2:]), ("1", None, *ROWS[0][2:])]
+    raw = spark.createDataFrame([*ROWS, ROWS[1], ROWS[1], torn, torn, *shifted], SCHEMA)
+    found = dedup.exact_duplicates(raw)
+    assert {tuple(r) for r in found.collect()} == {(*ROWS[1], 3), (*torn, 3)}
+    assert "LeftSemi" in _plan(found)

@@ -78,6 +78,13 @@ def resolve_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 def exact_duplicates(df: DataFrame, cols: Sequence[str] | None = None, count_col: str = "copies") -> DataFrame:
     """Groups of rows equal in every column (two nulls are equal), with their
-    size, for groups of two or more."""
+    size, for groups of two or more.
+
+    Rows are counted by a hash first, and only those whose hash repeats are
+    grouped by their columns.  So no task holds all its distinct rows: few
+    repeated hashes are broadcast, and with many the rows are dealt by hash.
+    """
     cols = list(cols or df.columns)
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    hashed = df.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    may_repeat = duplicate_keys(hashed, ["_hash"], "_n").select("_hash")
+    return duplicate_keys(hashed.join(may_repeat, "_hash", "left_semi"), cols, count_col)
