@@ -346,6 +346,27 @@ def test_anchored_merge_counts_absorbed_trips(spark, scan_limit):
     assert len(counts) + sum(counts.values()) == len(rows)
 
 
+def test_anchored_merge_of_a_long_chain_takes_few_steps(spark, monkeypatch):
+    # 600 trips in one bucket, each reaching into the next two: 200 anchors.
+    at = [datetime(2025, 3, 1) + timedelta(minutes=2 * i) for i in range(600)]
+    rows = [("202503", 1, t, 1, 2, t + timedelta(minutes=5)) for t in at]
+    written = []
+    materialize = merge.sinks.materialize
+    monkeypatch.setattr(merge.sinks, "materialize", lambda df: written.append(df) or materialize(df))
+    got = merge.merge_anchored(spark.createDataFrame(rows, TRIP_SCHEMA), scan_limit=0)
+    assert _collect(got, FINAL) == brute_anchored(rows)
+    assert len(written) <= 6
+
+
+def test_next_start_after_reads_each_row_once(spark):
+    # A frame that reaches to the end of its partition is read anew for each row.
+    df = spark.createDataFrame(_trips(1), TRIP_SCHEMA)
+    found = intervals.with_next_start_after(df, ["user_id"], "start_ts", "end_ts", "nxt", HOUR)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe" in plan
+    assert "unboundedfollowing" not in plan
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_next_start_after(spark, seed):
     rows = _trips(seed)

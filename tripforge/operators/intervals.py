@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripforge.functions.columns import epoch_micros, epoch_seconds, plus_seconds
+from tripforge.functions.columns import epoch_micros, epoch_seconds, from_epoch_micros
 from tripforge.operators.sequential import scan_groups
 
 DAY_SECONDS = 86400
@@ -159,11 +159,13 @@ def with_next_start_after(
     probe = df.select(*keys, F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(df.schema[start].dataType).alias("_cand"), F.col(start).alias("_probe"))
     ev = cand.unionByName(probe).withColumn(BUCKET, time_bucket("_t", bucket_seconds))
     per_bucket = ev.groupBy(*keys, BUCKET).agg(F.min("_cand").alias("_bucket_min"))
-    later_buckets = W.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, W.unboundedFollowing)
+    # Latest first: a frame that grows row by row costs one step a row, where
+    # one that shrinks is summed up anew for each.
+    later_buckets = W.partitionBy(*keys).orderBy(F.desc(BUCKET)).rowsBetween(W.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, BUCKET, F.min("_bucket_min").over(later_buckets).alias("_carry"))
-    # At one instant a candidate sorts before a probe, so a start equal to
+    # At one instant a probe sorts before a candidate, so a start equal to
     # the end is not "after" it.
-    later_here = W.partitionBy(*keys, BUCKET).orderBy(F.col("_t"), F.col("_kind").desc()).rowsBetween(1, W.unboundedFollowing)
+    later_here = W.partitionBy(*keys, BUCKET).orderBy(F.desc("_t"), "_kind").rowsBetween(W.unboundedPreceding, -1)
     answered = (
         ev.join(carry, [*keys, BUCKET], "inner")
         .withColumn("_later", F.least(F.min("_cand").over(later_here), F.col("_carry")))
@@ -435,8 +437,7 @@ def with_extended_end(
     between = crossing.where(F.col("_last") > F.col(BUCKET) + 1).join(whole, list(keys)).where((F.col("_day") > F.col(BUCKET)) & (F.col("_day") < F.col("_last"))).select(*keys, "_at", "_reach")
 
     most = here.unionByName(last).unionByName(between).groupBy(*keys, F.col("_at").alias(start)).agg(F.max("_reach").alias("_reach"))
-    reach = plus_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("_reach").cast("decimal(20,0)") / 1_000_000)
-    return df.join(most, [*keys, start]).select(*df.columns, reach.alias("extended_end"))
+    return df.join(most, [*keys, start]).select(*df.columns, from_epoch_micros("_reach").alias("extended_end"))
 
 
 def first_member(

@@ -32,6 +32,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tripforge.functions.columns import epoch_micros, from_epoch_micros
 from tripforge.operators.intervals import (
     BUCKET,
     DAY_SECONDS,
@@ -218,46 +219,97 @@ def _merged_rows(rows: pd.DataFrame, end: str, ends, count_col: str | None, coun
     return out
 
 
-# Islands with more trips than this are merged by pointer doubling instead of
-# a sequential scan, so no single task walks a very large island.
+# Islands with more trips than this are merged bucket by bucket instead of by
+# one sequential scan, so no single task walks a very large island.
 ANCHORED_SCAN_LIMIT = 200_000
 
+# Stands for "no later trip" where a null would turn whole numbers into floats.
+_NONE = -(2**63)
 
-def _anchor_starts_by_doubling(isl: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int) -> DataFrame:
-    """Starts of the anchors of the islands in ``isl`` (which carries
-    ``ISLAND`` and ``_island_end``), without walking any island in order.
-
-    The anchor after an anchor is the first trip starting after its
-    original end, a function ``f`` of the trip alone (``with_next_start_after``,
-    cut at the island's end).  The anchors of an island are its first trip
-    and its images under ``f``, ``f∘f``, ...  Jump tables ``J_k = f^(2^k)``
-    are built by joining the previous table with itself until every pointer
-    has left its island; then the island heads are expanded level by level
-    from the largest jump down, each level adding the images of the current
-    set under ``J_k``.  Each step is an equi-join on (key, start), checkpointed
-    to cut the lineage; the number of steps grows with the logarithm of the
-    longest anchor chain.
+
+def _leaving(pdf: pd.DataFrame, group_start: np.ndarray, state):
+    """One batch of a bucket, latest start first: the first anchor outside the
+    bucket on the chain from each trip.  State: the same of all later trips."""
+    out = []
+    for new, at, following in zip(group_start.tolist(), pdf["_at"].tolist(), pdf["_next"].tolist(), strict=True):
+        if new:
+            state = {}
+        state[at] = state.get(following, following)
+        out.append(state[at])
+    return pdf.drop(columns=["_next", "_back"]).assign(_leave=out), state
+
+
+def _anchor_runs(pdf: pd.DataFrame, group_start: np.ndarray, until):
+    """One batch of a bucket in start order: a row for each anchor with the
+    trips up to the next one, and for trips before the first anchor.  State:
+    the original end of the open anchor."""
+    opens = np.zeros(len(pdf), dtype=bool)
+    ends = pdf["_until"].to_numpy()
+    for i, (new, at, end, enters) in enumerate(zip(group_start.tolist(), pdf["_at"].tolist(), ends.tolist(), pdf["_enters"].tolist(), strict=True)):
+        if new:
+            until = None
+        if enters or (until is not None and at > until):
+            opens[i] = True
+            until = end
+    begins = opens | group_start
+    begins[0] = True
+    first = np.flatnonzero(begins)
+    runs = pdf.iloc[first].drop(columns=["_until", "_enters"])
+    return runs.assign(_opens=opens[first], _reach=np.maximum.reduceat(ends, first), _trips=np.diff(first, append=len(pdf))), until
+
+
+def _entered_anchors(leaves: DataFrame, heads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The anchors at which a chain enters a bucket, and the ``heads``.
+
+    Only trips at which some chain could enter a bucket take part, a small share
+    of all.  Jump tables over 1, 2, 4, ... buckets are built by joining the
+    previous table with itself until every jump leaves the last bucket; then the
+    heads are expanded level by level from the largest jump down.  The number of
+    steps grows with the logarithm of the number of buckets.
     """
-    nxt = with_next_start_after(isl, keys, start, end, "_nxt", bucket_seconds)
-    level = sinks.materialize(
-        nxt.select(*keys, start, F.when(F.col("_nxt") <= F.col("_island_end"), F.col("_nxt")).alias("_p"))
-    )
-    levels = [level]
-    while levels[-1].where(F.col("_p").isNotNull()).limit(1).count() > 0:
-        a = levels[-1].alias("a")
-        b = levels[-1].alias("b")
-        cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a._p") == F.col(f"b.{start}")]
-        doubled = a.join(b, cond, "left").select(
-            *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{start}").alias(start), F.col("b._p").alias("_p")
-        )
-        levels.append(sinks.materialize(doubled))
-    anchors = isl.where(F.col(start) == F.col(ISLAND)).select(*keys, start)
+    can_enter = leaves.where(F.col("_leave") != _NONE).select(*keys, F.col("_leave").alias("_at")).unionByName(heads).distinct()
+    levels = [sinks.materialize(leaves.join(can_enter, [*keys, "_at"], "left_semi").where(F.col("_leave") != _NONE).select(*keys, "_at", "_leave"))]
+    while not levels[-1].isEmpty():
+        further = levels[-1].select(*keys, F.col("_at").alias("_leave"), F.col("_leave").alias("_further"))
+        levels.append(sinks.materialize(levels[-1].join(further, [*keys, "_leave"]).select(*keys, "_at", F.col("_further").alias("_leave"))))
+    anchors = heads
     for jump in reversed(levels[:-1]):
-        images = anchors.join(jump, [*keys, start]).where(F.col("_p").isNotNull()).select(*keys, F.col("_p").alias(start))
-        anchors = sinks.materialize(anchors.unionByName(images))
+        images = anchors.join(jump, [*keys, "_at"]).select(*keys, F.col("_leave").alias("_at"))
+        anchors = sinks.materialize(anchors.unionByName(images).distinct())
     return anchors
 
 
+def _anchors_by_bucket(isl: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int) -> DataFrame:
+    """The anchors of the islands in ``isl`` (which carries ``ISLAND``) as
+    (keys, ``_at``), with ``_reach``, the greatest end among each anchor and the
+    trips it absorbs, and their number ``_absorbed``.  Times are microseconds.
+
+    The anchor after an anchor is the first trip starting after its original
+    end.  One scan per (key, bucket) tells for every trip where a chain through
+    it would leave the bucket, so that chains are followed over buckets and not
+    over trips (``_entered_anchors``).  With the anchor known at which each
+    bucket is entered, a second scan marks the others, all buckets in parallel.
+    A task holds two numbers for each trip of one key and bucket.
+    """
+    types = ", ".join(f"`{k}` {isl.schema[k].dataType.simpleString()}" for k in keys) + f", {BUCKET} long, _at long"
+    spans = with_next_start_after(isl.select(*keys, start, end), keys, start, end, "_following", bucket_seconds).select(
+        *keys,
+        time_bucket(start, bucket_seconds).alias(BUCKET),
+        epoch_micros(start).alias("_at"),
+        epoch_micros(end).alias("_until"),
+        F.coalesce(epoch_micros("_following"), F.lit(_NONE)).alias("_next"),
+    )
+    back = spans.withColumn("_back", -F.col("_at"))
+    leaves = sinks.materialize(scan_groups(back, [*keys, BUCKET], ["_back"], _leaving, lambda state: None, f"{types}, _until long, _leave long"))
+    heads = isl.where(F.col(start) == F.col(ISLAND)).select(*keys, epoch_micros(start).alias("_at"))
+    entered = _entered_anchors(leaves, heads, keys).withColumn("_enters", F.lit(True))
+    marked = leaves.drop("_leave").join(entered, [*keys, "_at"], "left").select(*keys, BUCKET, "_at", "_until", F.coalesce("_enters", F.lit(False)).alias("_enters"))
+    runs = scan_groups(marked, [*keys, BUCKET], ["_at"], _anchor_runs, lambda state: None, f"{types}, _opens boolean, _reach long, _trips long")
+    # Trips before a bucket's first anchor belong to the last one before it.
+    owned = with_prior_max(sinks.materialize(runs), keys, ["_at"], F.when(F.col("_opens"), F.col("_at")), "_anchor", inclusive=True)
+    return owned.groupBy(*keys, F.col("_anchor").alias("_at")).agg(F.max("_reach").alias("_reach"), (F.sum("_trips") - 1).alias("_absorbed"))
+
+
 def merge_anchored(
     df: DataFrame,
     keys: Sequence[str] = ("user_id",),
@@ -271,30 +323,21 @@ def merge_anchored(
     starting after its original end; every island's first trip is an
     anchor.  Islands of at most ``scan_limit`` trips follow the chain with a
     sequential scan in start order whose state is only the open anchor;
-    larger islands find their anchors by pointer doubling
-    (``_anchor_starts_by_doubling``), and each anchor's end becomes the
-    greatest end among it and the trips up to the next anchor.  ``count_col``
-    adds the number of trips each anchor absorbed."""
-    # Labelled once and checkpointed: the sizes, the scan and the doubling
-    # all read it.
+    larger islands are scanned bucket by bucket (``_anchors_by_bucket``), and
+    each anchor's end becomes the greatest end among it and the trips up to the
+    next anchor.  ``count_col`` adds the number of trips each anchor absorbed."""
+    # Labelled once and checkpointed: the sizes and both ways to merge read it.
     isl = sinks.materialize(with_islands(df, keys, start, end, ISLAND, bucket_seconds))
-    sizes = isl.groupBy(*keys, ISLAND).agg(F.count(F.lit(1)).alias("_island_rows"), F.max(end).alias("_island_end"))
-    big = sizes.where(F.col("_island_rows") > scan_limit).select(*keys, ISLAND, "_island_end")
+    sizes = isl.groupBy(*keys, ISLAND).agg(F.count(F.lit(1)).alias("_island_rows"))
+    big = sizes.where(F.col("_island_rows") > scan_limit).select(*keys, ISLAND)
     step, finish = _anchored_step(end, start, count_col)
     schema = StructType([*df.schema.fields, *([StructField(count_col, LongType())] if count_col else [])])
     scanned = scan_groups(isl.join(big, [*keys, ISLAND], "left_anti"), [*keys, ISLAND], [start], step, finish, schema)
     if big.limit(1).count() == 0:
         return scanned
-    large = isl.join(big, [*keys, ISLAND], "inner")
-    anchor_starts = _anchor_starts_by_doubling(large, keys, start, end, bucket_seconds)
-    marked = large.join(anchor_starts.withColumn("_is_anchor", F.lit(True)), [*keys, start], "left").withColumn(
-        BUCKET, time_bucket(start, bucket_seconds)
-    )
-    owned = with_prior_max(
-        marked, keys, [F.col(start)], F.when(F.col("_is_anchor"), F.col(start)), "_anchor", inclusive=True
-    )
-    extended = owned.groupBy(*keys, F.col("_anchor").alias(start)).agg(F.max(end).alias("_ext"), (F.count(F.lit(1)) - 1).alias("_absorbed"))
-    rows = large.join(anchor_starts, [*keys, start], "left_semi").join(extended, [*keys, start])
+    large = isl.join(big, [*keys, ISLAND], "left_semi")
+    anchors = _anchors_by_bucket(large, keys, start, end, bucket_seconds)
+    rows = large.withColumn("_at", epoch_micros(start)).join(anchors, [*keys, "_at"])
     absorbed = [F.col("_absorbed").alias(count_col)] if count_col else []
-    merged = rows.select(*_ordered(df, {end: F.col("_ext")}), *absorbed)
+    merged = rows.select(*_ordered(df, {end: from_epoch_micros("_reach")}), *absorbed)
     return scanned.unionByName(merged)
