@@ -198,11 +198,7 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
         valid.withColumn("user_group", _user_group_raw()).write.mode("overwrite").partitionBy("user_group").parquet(
             batch_dir
         )
-        touched = _read_or_empty(spark, batch_dir, "user_group int").select("user_group").distinct()
-        staged_columns = ", ".join(f"{c} string" for c in validate.EXPORT_COLUMNS) + f", {BATCH} int, user_group int"
-        all_staged = _read_or_empty(spark, f"{out_dir}/staging", staged_columns).where(F.col(BATCH) <= batch_id)
-        affected = all_staged.join(touched, "user_group", "left_semi").drop(BATCH, "user_group")
-        clean = trips.clean_trips(affected).withColumn("user_group", _user_group())
+        clean = trips.clean_trips(_affected_rows(spark, out_dir, batch_id)).withColumn("user_group", _user_group())
         clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("user_group").parquet(
             f"{out_dir}/trips"
         )
@@ -212,6 +208,16 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
     ).start()
 
 
+def _affected_rows(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """All rows staged up to a batch in the user groups that the batch touches."""
+    touched = _read_or_empty(spark, _batch_path(f"{out_dir}/staging", batch_id), "user_group int").select("user_group").distinct()
+    staged_columns = ", ".join(f"{c} string" for c in validate.EXPORT_COLUMNS) + f", {BATCH} int, user_group int"
+    all_staged = _read_or_empty(spark, f"{out_dir}/staging", staged_columns).where(F.col(BATCH) <= batch_id)
+    # At most one row per group, which Spark cannot tell from the size of the
+    # batch's files: without the hint a large batch has all staged rows shuffled.
+    return all_staged.join(F.broadcast(touched), "user_group", "left_semi").drop(BATCH, "user_group")
+
+
 def _user_group_raw() -> F.Column:
     """User group of a raw export row, from its typed user id."""
     return F.pmod(F.xxhash64(parse_integer("user_id")), F.lit(USER_GROUPS)).cast("int")
