@@ -152,6 +152,22 @@ def test_shingle_classes(spark, rows, frequent, size, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_pairs_grow_with_the_versions_of_a_text(spark, monkeypatch):
+    compared = []
+    compare = shingle_join.compare
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(shingle_join, "compare", counted)
+    rows = half_similar(5, 600)
+    shingle_join.link_documents(documents(spark, rows)).count()
+    # Comparisons with one set per key come first; of the 179,700 pairs of
+    # versions, few are left to compare after them.
+    assert compared[-1] < 2 * len(rows), compared
+
+
 def test_one_of_two_near_copies_stays(spark):
     words = [f"w{i}" for i in range(104)]
     rows = [(1, words), (2, words[:94] + [f"x{i}" for i in range(10)]), (3, words[:90] + [f"y{i}" for i in range(14)])]

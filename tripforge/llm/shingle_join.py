@@ -15,6 +15,8 @@ Under each key the sets are compared with one of them first.  Those similar to
 it need no comparison with each other, and by the triangle inequality of the
 Jaccard distance only sets at a like distance from it can still be linked, so
 groups of thousands of copies cost comparisons in proportion to their size.
+Pairs that are left after that are compared only if the shingles they may have
+in common, counted by parts of the hash range, suffice for a link.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import components
@@ -39,8 +41,8 @@ RUN = 2
 #: Rounds of comparisons with one set per key before all pairs that are left
 #: are compared.
 ROUNDS = 2
-#: Keys of each set that are compared to form a pair under one common key only.
-LOWEST = 32
+#: Parts of the hash range in which common shingles are counted apart.
+PARTS = 16
 #: From this many shingles on, sets of similarity 0.8 or more share a run.
 SMALL = 16
 
@@ -124,8 +126,9 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def shared_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``shared``, how many shingles of each node any other of the nodes may
-    have too: no two of them can have more in common than the lower number."""
+    """``shared_0``, ``shared_1`` and so on: how many shingles of each node, in
+    each part of the hash range, any other of the nodes has too.  In no part can
+    two of them have more in common than the lower number."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (b for b in batches if b.num_rows):
@@ -134,7 +137,8 @@ def shared_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
     held = may_hold(sets, sieve(nodes, "node"), "node").mapInArrow(shingles, "node long, shingle long")
     common = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    return held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+    part = F.pmod("shingle", F.lit(PARTS))
+    return held.join(common, "shingle").groupBy("node").agg(*[F.count_if(part == i).cast("int").alias(f"shared_{i}") for i in range(PARTS)])
 
 
 def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,20 +154,24 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     active = stored(keys.join(central, "node").withColumn("class", F.col("node")))
     links = None
     for turn in range(ROUNDS + 1):
-        held = active.groupBy("key").agg(F.max(F.struct("central", "node")).alias("top"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        grouped = stored(active.join(held.select("key", F.col("top.node").alias("first")), "key"))
+        held = active.groupBy("key").agg(F.max(F.struct("central", "node", "class")).alias("top"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        grouped = stored(active.join(held.select("key", F.col("top.node").alias("first"), F.col("top.class").alias("main")), "key"))
         if turn < ROUNDS:
             pairs = grouped.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         else:
-            # Two sets meet under every key they share.  They are a pair under
-            # the first one; a later one is known by a common key before it
-            # among the lowest of both, and distinct() sees to the rest.
-            lowest = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("key"))).where(F.col("rank") <= LOWEST)
-            ranked = stored(grouped.join(lowest.groupBy("node").agg(F.collect_list("key").alias("lowest")), "node").join(shared_shingles(grouped.select("node"), sets), "node"))
-            other = ranked.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), F.col("shared").alias("most"), F.col("lowest").alias("others"))
-            able = f"100 * least(shared, most) >= {percent} * (n + m - least(shared, most))"
-            first = "coalesce(array_min(array_intersect(lowest, others)), key) >= key"
-            pairs = ranked.withColumnRenamed("node", "a").join(other, "key").where(f"a < b and class != other and {able} and {first}").select("a", "b").distinct()
+            # Sets that meet under a key have the same first set there, so they
+            # meet once for it instead of once for each of their common keys.
+            # Only pairs of different classes are left to compare: one of each
+            # pair is outside the first set's class.
+            counts = [f"shared_{i}" for i in range(PARTS)]
+            met = grouped.select("first", "main", "node", "class", "n").distinct().join(shared_shingles(grouped.select("node"), sets), "node")
+            ranked = stored(met.where(f"100 * ({' + '.join(counts)}) >= {percent} * n"))
+            other = ranked.select("first", F.col("node").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"), *[F.col(c).alias(f"other_{c}") for c in counts])
+            most = "(" + " + ".join(f"least({c}, other_{c})" for c in counts) + ")"
+            able = f"100 * {most} >= {percent} * (n + m - {most})"
+            outside = ranked.where("class != main").withColumnRenamed("node", "a").join(other, "first")
+            unlinked = outside.where(f"class != other and (other = main or a < b) and {able}")
+            pairs = unlinked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         union = F.col("n") + F.col("m") - F.col("common")
         checked = stored(compare(stored(pairs), sets).select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")))
         found = checked.where("linked").select("a", "b")
@@ -172,13 +180,13 @@ def similar_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return links
         # Under a key with sets that are not linked to the first one, those
         # sets stay, and the linked ones that are near enough to one of them.
-        # Sets linked to the same one need no comparison with each other.
+        # Sets that links connect already need no comparison with each other.
         apart = checked.withColumnsRenamed({"a": "first", "b": "node"})
-        seen = grouped.drop("class").where("node != first").join(apart, ["first", "node"])
+        seen = grouped.drop("class", "main").where("node != first").join(apart, ["first", "node"])
         nearest = seen.where("not linked").groupBy("key").agg(F.min("distance").alias("nearest"))
         stays = ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (100 - percent) / 100 - 1e-9)
         active = seen.join(nearest, "key").where(stays).select("key", "node", "central", "n")
-        joined = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("class"))
+        joined = components(links).withColumnRenamed("component", "class")
         active = active.join(joined, "node", "left").withColumn("class", F.coalesce("class", "node"))
     return links
 
