@@ -266,6 +266,16 @@ def test_covered_starts(spark, inclusive):
     assert all(plain[t[1], t[2]] == any(holds(s, t) for s in spans) for t in trips)
 
 
+def _full_shuffles(df) -> int:
+    """Shuffles by key and time bucket in the plan, each of which moves all rows."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(user_id")
+
+
+def test_covered_starts_shuffle_each_row_once(spark):
+    trips = spark.createDataFrame(_trips(8, 40), TRIP_SCHEMA)
+    assert _full_shuffles(intervals.with_covered(trips, trips)) == 1
+
+
 def test_resolve_duplicates_keeps_second(spark):
     # Keys with one, two, three and many rows, exact copies and null order values.
     rows = [

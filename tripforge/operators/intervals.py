@@ -301,6 +301,17 @@ def point_in_interval_join(
     return joined
 
 
+def in_touched_buckets(intervals: DataFrame, points: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int) -> DataFrame:
+    """Keys, ``start``, ``_end`` and bucket of each interval, once for every
+    bucket it touches up to the last one in which any of ``points`` starts, so
+    that an end far in the future costs no more than the calendar of the points.
+    Intervals without an end or with one before their start touch nothing."""
+    last = points.agg(F.max(time_bucket(start, bucket_seconds)).alias("_last"))
+    spans = intervals.where(F.col(end) >= F.col(start)).select(*keys, start, F.col(end).alias("_end"), time_bucket(start, bucket_seconds).alias("_from"))
+    touched = F.sequence("_from", F.least(time_bucket("_end", bucket_seconds), "_last"))
+    return spans.join(F.broadcast(last), F.col("_from") <= F.col("_last")).select(*keys, start, "_end", F.explode(touched).alias(BUCKET))
+
+
 def with_covered(
     points: DataFrame,
     intervals: DataFrame,
@@ -314,17 +325,20 @@ def with_covered(
     """Add ``out``: whether the row's ``start`` lies in ``[start, end]`` of an
     interval of the same key (``(start, end]`` unless ``lower_inclusive``).
 
-    No pairs are formed: points and intervals are sorted together by start,
-    and a point is covered if the latest end before it reaches the point.
-    Rows with a null key or start are not covered.
+    No pairs are formed: an interval stands in every time bucket that it touches,
+    up to the last one with points.  There points and intervals are sorted
+    together by start, and a point is covered if the latest end before it
+    reaches the point.  So each row is shuffled once, however the buckets of a
+    key follow each other.  Rows with a null key or start are not covered.
     """
     known = F.col(start).isNotNull()
     for k in keys:
         known = known & F.col(k).isNotNull()
-    spans = intervals.where(known).select(*keys, start, F.col(end).alias("_end"), F.lit(lower_inclusive).alias("_first"), F.lit(True).alias("_span"))
-    rows = points.where(known).withColumns({"_first": F.lit(not lower_inclusive), "_span": F.lit(False)})
-    both = rows.unionByName(spans, allowMissingColumns=True).withColumn(BUCKET, time_bucket(start, bucket_seconds))
-    swept = with_prior_max(both, keys, [start, F.desc("_first")], "_end", "_reach")
+    spans = in_touched_buckets(intervals.where(known), points.where(known), keys, start, end, bucket_seconds)
+    spans = spans.withColumns({"_first": F.lit(lower_inclusive), "_span": F.lit(True)})
+    rows = points.where(known).withColumns({BUCKET: time_bucket(start, bucket_seconds), "_first": F.lit(not lower_inclusive), "_span": F.lit(False)})
+    before = W.partitionBy(*keys, BUCKET).orderBy(start, F.desc("_first")).rowsBetween(W.unboundedPreceding, -1)
+    swept = rows.unionByName(spans, allowMissingColumns=True).withColumn("_reach", F.max("_end").over(before))
     covered = F.coalesce(F.col("_reach") >= F.col(start), F.lit(False))
     found = swept.where(~F.col("_span")).select(*points.columns, covered.alias(out))
     return found.unionByName(points.where(~known).withColumn(out, F.lit(False)))

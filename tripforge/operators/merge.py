@@ -12,7 +12,8 @@
   the second is dropped either way.
 
 Rows of different islands (see ``intervals.with_islands``) never interact.
-The transitive merge groups by island with map-side partial aggregates;
+The transitive merge groups by island within each (key, day bucket) and then
+joins the few islands that run over a bucket's end;
 the pairwise merge needs only each trip's neighbours and its position in
 its run, computed per (key, day bucket) with one small per-bucket summary;
 the anchored merge is a scan per island.
@@ -36,6 +37,7 @@ from tripforge.functions.columns import epoch_micros, from_epoch_micros
 from tripforge.operators.intervals import (
     BUCKET,
     DAY_SECONDS,
+    in_touched_buckets,
     time_bucket,
     with_islands,
     with_next_start_after,
@@ -67,21 +69,41 @@ def merge_transitive(
     adds the number of trips merged."""
     last_cols = [c for c in last_cols if c in df.columns]
     first_cols = [c for c in df.columns if c not in (*keys, start, end, *last_cols)]
-    isl = with_islands(df, keys, start, end, ISLAND, bucket_seconds)
-    aggs = [F.min(start).alias("_start"), F.max(end).alias("_end")]
-    if first_cols:
-        aggs.append(F.min_by(F.struct(*first_cols), F.col(start)).alias("_first"))
-    if last_cols:
-        aggs.append(F.max_by(F.struct(*last_cols), F.struct(F.col(end), F.col(start))).alias("_last"))
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    merged = isl.groupBy(*keys, ISLAND).agg(*aggs)
+    # Trips that run into later buckets stand there too, so each bucket knows
+    # by itself which of its trips open an island.
+    carried = in_touched_buckets(df, df, keys, start, end, bucket_seconds).where(F.col(BUCKET) > time_bucket(start, bucket_seconds))
+    own = df.withColumns({BUCKET: time_bucket(start, bucket_seconds), "_end": F.col(end), "_own": F.lit(True)})
+    in_bucket = W.partitionBy(*keys, BUCKET).orderBy(start)
+    prior = F.max("_end").over(in_bucket.rowsBetween(W.unboundedPreceding, -1))
+    rows = own.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True).withColumn("_prior", prior)
+    opens = F.col("_own") & (F.col("_prior").isNull() | (F.col(start) > F.col("_prior")))
+    upto = in_bucket.rangeBetween(W.unboundedPreceding, W.currentRow)
+    labelled = rows.withColumn(ISLAND, F.max(F.when(opens, F.col(start))).over(upto)).where("_own")
+    pieces = labelled.groupBy(*keys, BUCKET, ISLAND).agg(
+        F.min(start).alias("_start"),
+        F.max(end).alias("_end"),
+        F.min_by(F.struct(F.lit(0).alias("_"), *first_cols), F.col(start)).alias("_first"),
+        F.max_by(F.struct(F.col(start).alias("_at"), *last_cols), F.struct(F.col(end), F.col(start))).alias("_last"),
+        F.count(F.lit(1)).alias("_trips"),
+    )
+    # Only a bucket's first piece can continue an island and only its last one
+    # can be continued, so few pieces are left to put together.
+    whole = F.col(ISLAND).isNotNull() & (time_bucket("_end", bucket_seconds) == F.col(BUCKET))
+    so_far = W.partitionBy(*keys).orderBy("_start").rowsBetween(W.unboundedPreceding, W.currentRow)
+    joined = pieces.where(~whole).withColumn(ISLAND, F.max(ISLAND).over(so_far)).groupBy(*keys, ISLAND).agg(
+        F.min("_start").alias("_start"),
+        F.max("_end").alias("_end"),
+        F.min_by("_first", "_start").alias("_first"),
+        F.max_by("_last", F.struct("_end", "_last._at")).alias("_last"),
+        F.sum("_trips").alias("_trips"),
+    )
+    merged = pieces.where(whole).drop(BUCKET).unionByName(joined)
     cols = {start: F.col("_start"), end: F.col("_end")}
     cols.update({c: F.col(f"_first.{c}") for c in first_cols})
     cols.update({c: F.col(f"_last.{c}") for c in last_cols})
     out = [cols[c].alias(c) if c in cols else F.col(c) for c in df.columns]
     if count_col:
-        out.append(F.col(count_col))
+        out.append(F.col("_trips").alias(count_col))
     return merged.select(*out)
 
 

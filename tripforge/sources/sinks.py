@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripforge.operators import constraints
-from tripforge.session import ensure_checkpoint_dir
+from tripforge.session import ensure_checkpoint_dir, run_dir
 
 
 class ConstraintError(ValueError):
@@ -25,6 +25,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Cut lineage with a Parquet table in a new folder under the shared one:
+    for wide rows a small part of what a checkpoint takes, and read by column."""
+    path = run_dir(df.sparkSession, "staged")
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
