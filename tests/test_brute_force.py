@@ -276,6 +276,11 @@ def test_covered_starts_shuffle_each_row_once(spark):
     assert _full_shuffles(intervals.with_covered(trips, trips)) == 1
 
 
+def test_transitive_merge_shuffles_only_pieces_once_stored(spark):
+    trips = spark.createDataFrame(_trips(8, 40), TRIP_SCHEMA)
+    assert _full_shuffles(merge.merge_transitive(trips, last_cols=("dest_id",))) == 1
+
+
 def test_resolve_duplicates_keeps_second(spark):
     # Keys with one, two, three and many rows, exact copies and null order values.
     rows = [

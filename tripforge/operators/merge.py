@@ -83,9 +83,11 @@ def merge_transitive(
         F.min(start).alias("_start"),
         F.max(end).alias("_end"),
         F.min_by(F.struct(F.lit(0).alias("_"), *first_cols), F.col(start)).alias("_first"),
-        F.max_by(F.struct(F.col(start).alias("_at"), *last_cols), F.struct(F.col(end), F.col(start))).alias("_last"),
+        F.max_by(F.struct(F.lit(0).alias("_"), *last_cols), F.struct(F.col(end), F.col(start))).alias("_last"),
         F.count(F.lit(1)).alias("_trips"),
     )
+    # Stored, since two branches read them.  A piece that opens an island starts it.
+    pieces = sinks.stage(pieces.withColumn("_opens", F.col(ISLAND).isNotNull()).drop(ISLAND)).withColumn(ISLAND, F.when(F.col("_opens"), F.col("_start"))).drop("_opens")
     # Only a bucket's first piece can continue an island and only its last one
     # can be continued, so few pieces are left to put together.
     whole = F.col(ISLAND).isNotNull() & (time_bucket("_end", bucket_seconds) == F.col(BUCKET))
@@ -94,7 +96,7 @@ def merge_transitive(
         F.min("_start").alias("_start"),
         F.max("_end").alias("_end"),
         F.min_by("_first", "_start").alias("_first"),
-        F.max_by("_last", F.struct("_end", "_last._at")).alias("_last"),
+        F.max_by("_last", F.struct("_end", "_start")).alias("_last"),
         F.sum("_trips").alias("_trips"),
     )
     merged = pieces.where(whole).drop(BUCKET).unionByName(joined)

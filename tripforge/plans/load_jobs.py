@@ -26,12 +26,11 @@ def clean_month_file(spark: SparkSession, path: str, report_path: str) -> DataFr
     """The clean trips of one month's file.  Its invalid rows are written to
     ``report_path`` with the first rule they fail, or ``fields`` where a row
     does not have nine fields."""
-    rows = sinks.materialize(read_trips_csv(spark, path, multi_line=True))
-    whole, torn = F.col("_corrupt_record").isNull(), F.lit("fields").alias("rule")
-    ruled = validate.with_export_rule(rows.where(whole).select(*validate.EXPORT_COLUMNS)).where(F.col("rule") != validate.VALID)
-    invalid = rows.where(~whole).select(*validate.EXPORT_COLUMNS, torn)
-    sinks.write_table(ruled.select(*invalid.columns).unionByName(invalid), report_path, "overwrite")
-    return sinks.materialize(trips.clean_trips(rows.where(whole).select(*validate.EXPORT_COLUMNS)))
+    rows = read_trips_csv(spark, path, multi_line=True)
+    parsed = sinks.stage(validate.parsed_export(rows, malformed=F.col("_corrupt_record").isNotNull()))
+    valid, invalid = validate.split_parsed(parsed)
+    sinks.write_table(invalid, report_path, "overwrite")
+    return sinks.materialize(trips.clean_typed_trips(valid))
 
 
 def append_month(clean: DataFrame, table: TripTable, load: int, report_path: str) -> DataFrame:
