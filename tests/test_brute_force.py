@@ -281,6 +281,22 @@ def test_transitive_merge_shuffles_only_pieces_once_stored(spark):
     assert _full_shuffles(merge.merge_transitive(trips, last_cols=("dest_id",))) == 1
 
 
+def test_short_trips_are_read_once_to_merge_them(spark, monkeypatch):
+    rows, stage, stored = _trips(8), merge.sinks.stage, []
+    monkeypatch.setattr(merge.sinks, "stage", lambda df: stored.append(df) or stage(df))
+    trips = spark.createDataFrame(rows, TRIP_SCHEMA)
+    got = merge.merge_transitive(trips, last_cols=("dest_id",), bucket_seconds=HOUR, short=True)
+    assert _collect(got, FINAL) == brute_transitive(rows)
+    assert stored[0]._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+
+
+@pytest.mark.parametrize("short", [True, False])
+def test_merge_keeps_trips_with_odd_times_or_no_user(spark, short):
+    rows = [("202403", 2, BASE, 1, 1, BASE - timedelta(days=9)), ("202403", None, BASE, 1, 1, BASE)]
+    got = merge.merge_transitive(spark.createDataFrame(rows, TRIP_SCHEMA), last_cols=("dest_id",), short=short)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_resolve_duplicates_keeps_second(spark):
     # Keys with one, two, three and many rows, exact copies and null order values.
     rows = [

@@ -301,15 +301,20 @@ def point_in_interval_join(
     return joined
 
 
-def in_touched_buckets(intervals: DataFrame, points: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int) -> DataFrame:
-    """Keys, ``start``, ``_end`` and bucket of each interval, once for every
-    bucket it touches up to the last one in which any of ``points`` starts, so
-    that an end far in the future costs no more than the calendar of the points.
-    Intervals without an end or with one before their start touch nothing."""
-    last = points.agg(F.max(time_bucket(start, bucket_seconds)).alias("_last"))
-    spans = intervals.where(F.col(end) >= F.col(start)).select(*keys, start, F.col(end).alias("_end"), time_bucket(start, bucket_seconds).alias("_from"))
-    touched = F.sequence("_from", F.least(time_bucket("_end", bucket_seconds), "_last"))
-    return spans.join(F.broadcast(last), F.col("_from") <= F.col("_last")).select(*keys, start, "_end", F.explode(touched).alias(BUCKET))
+def in_touched_buckets(intervals: DataFrame, points: DataFrame | None, start: str, end: str, bucket_seconds: int) -> DataFrame:
+    """Each interval once for every bucket it touches, its own first, up to the
+    last one in which any of ``points`` starts, so that an end far in the future
+    costs no more than the calendar of the points; intervals that start later are
+    left out.  Short intervals need no such limit and go without ``points``.
+    One without an end or with one before its start stands where it starts."""
+    own, last = time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds)
+    columns = intervals.columns
+    if points is not None:
+        limit = points.agg(F.max(time_bucket(start, bucket_seconds)).alias("_last"))
+        intervals = intervals.join(F.broadcast(limit), own.isNull() | (own <= F.col("_last")))
+        last = F.least(last, "_last")
+    touched = F.sequence(own, F.when(F.col(end) >= F.col(start), last).otherwise(own))
+    return intervals.select(*columns, F.explode_outer(touched).alias(BUCKET))
 
 
 def with_covered(
@@ -334,7 +339,8 @@ def with_covered(
     known = F.col(start).isNotNull()
     for k in keys:
         known = known & F.col(k).isNotNull()
-    spans = in_touched_buckets(intervals.where(known), points.where(known), keys, start, end, bucket_seconds)
+    whole = intervals.where(known & (F.col(end) >= F.col(start))).select(*keys, start, F.col(end).alias("_end"))
+    spans = in_touched_buckets(whole, points.where(known), start, "_end", bucket_seconds)
     spans = spans.withColumns({"_first": F.lit(lower_inclusive), "_span": F.lit(True)})
     rows = points.where(known).withColumns({BUCKET: time_bucket(start, bucket_seconds), "_first": F.lit(not lower_inclusive), "_span": F.lit(False)})
     before = W.partitionBy(*keys, BUCKET).orderBy(start, F.desc("_first")).rowsBetween(W.unboundedPreceding, -1)

@@ -62,20 +62,21 @@ def merge_transitive(
     last_cols: Sequence[str] = ("dest_id", "dest_name"),
     count_col: str | None = None,
     bucket_seconds: int = DAY_SECONDS,
+    short: bool = False,
 ) -> DataFrame:
     """One row per island: earliest start, latest end; columns in
     ``last_cols`` from the trip that ends last (the later start winning
     ties); every other column from the island's first trip.  ``count_col``
-    adds the number of trips merged."""
+    adds the number of trips merged.  ``short`` promises that no trip runs over
+    more than a few buckets; ``df`` is then read only once."""
     last_cols = [c for c in last_cols if c in df.columns]
     first_cols = [c for c in df.columns if c not in (*keys, start, end, *last_cols)]
     # Trips that run into later buckets stand there too, so each bucket knows
     # by itself which of its trips open an island.
-    carried = in_touched_buckets(df, df, keys, start, end, bucket_seconds).where(F.col(BUCKET) > time_bucket(start, bucket_seconds))
-    own = df.withColumns({BUCKET: time_bucket(start, bucket_seconds), "_end": F.col(end), "_own": F.lit(True)})
+    rows = in_touched_buckets(df, None if short else df, start, end, bucket_seconds)
     in_bucket = W.partitionBy(*keys, BUCKET).orderBy(start)
-    prior = F.max("_end").over(in_bucket.rowsBetween(W.unboundedPreceding, -1))
-    rows = own.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True).withColumn("_prior", prior)
+    prior = F.max(end).over(in_bucket.rowsBetween(W.unboundedPreceding, -1))
+    rows = rows.withColumns({"_own": F.col(BUCKET).eqNullSafe(time_bucket(start, bucket_seconds)), "_prior": prior})
     opens = F.col("_own") & (F.col("_prior").isNull() | (F.col(start) > F.col("_prior")))
     upto = in_bucket.rangeBetween(W.unboundedPreceding, W.currentRow)
     labelled = rows.withColumn(ISLAND, F.max(F.when(opens, F.col(start))).over(upto)).where("_own")
