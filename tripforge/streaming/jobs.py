stream_clean_trips: stage typed rows, so that text is parsed once

Symptom: Every batch parsed the text of all rows staged so far again to recompute the clean trips.
Evidence: Four batches over 380,000 export rows parsed 908,432 staged rows on top of the rows arriving; 74 jobs took 106 s of executor CPU and shuffled 62.5 MB.
Fix: Valid rows are typed when they arrive and staged in that form. Output folders staged by earlier versions hold text and cannot be continued; start such a job anew with new folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3111 -> 2255 s, shuffle 6.18 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 9.37 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 14302 -> 10508 s, shuffle 36.56 -> 33.48 GB, spill 13.92 -> 0.00 GB, read 54.08 -> 56.52 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 2756 -> 2126 s, shuffle 5.19 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 8.38 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripforge.functions.columns import parse_integer
 from tripforge.operators import constraints, guard, validate
 from tripforge.operators.constraints import KEY
 from tripforge.operators.intervals import point_in_interval_join
@@ -172,6 +171,8 @@ def audited_table(table: TripTable) -> DataFrame:
 # recomputes only the groups of the users it brings.
 USER_GROUPS = 64
 
+STAGED_COLUMNS = "period string, user_id bigint, start_ts timestamp_ntz, origin_id int, dest_id int, duration_seconds bigint, end_ts timestamp_ntz"
+
 
 def _user_group(col: str = "user_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(USER_GROUPS)).cast("int")
@@ -180,8 +181,9 @@ def _user_group(col: str = "user_id") -> F.Column:
 def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the clean trip table current as export rows arrive.
 
-    Valid rows of each batch are staged (partitioned by user group); then
-    the clean trips of every user group the batch touches are recomputed
+    Valid rows of each batch are typed and staged (partitioned by user group),
+    so that a row's text is parsed once however many batches follow; then the
+    clean trips of every user group the batch touches are recomputed
     from all staged rows of those groups and replace those groups'
     partitions of ``trips/`` (dynamic partition overwrite).  A late row can
     change a key's second-row choice or join or split islands, and the
@@ -191,14 +193,12 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = validate.with_export_rule(batch).where(F.col("rule") == validate.VALID).select(*validate.EXPORT_COLUMNS)
         # The batch's staging folder is its durable copy: it is written once
         # (replaced whole on a replay) and everything after reads it back.
         batch_dir = _batch_path(f"{out_dir}/staging", batch_id)
-        valid.withColumn("user_group", _user_group_raw()).write.mode("overwrite").partitionBy("user_group").parquet(
-            batch_dir
-        )
-        clean = trips.clean_trips(_affected_rows(spark, out_dir, batch_id)).withColumn("user_group", _user_group())
+        valid = trips.export_trips(batch).withColumn("user_group", _user_group())
+        valid.write.mode("overwrite").partitionBy("user_group").parquet(batch_dir)
+        clean = trips.clean_typed_trips(_affected_rows(spark, out_dir, batch_id)).withColumn("user_group", _user_group())
         clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("user_group").parquet(
             f"{out_dir}/trips"
         )
@@ -211,18 +211,12 @@ def start_clean_trips(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
 def _affected_rows(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
     """All rows staged up to a batch in the user groups that the batch touches."""
     touched = _read_or_empty(spark, _batch_path(f"{out_dir}/staging", batch_id), "user_group int").select("user_group").distinct()
-    staged_columns = ", ".join(f"{c} string" for c in validate.EXPORT_COLUMNS) + f", {BATCH} int, user_group int"
-    all_staged = _read_or_empty(spark, f"{out_dir}/staging", staged_columns).where(F.col(BATCH) <= batch_id)
+    all_staged = _read_or_empty(spark, f"{out_dir}/staging", f"{STAGED_COLUMNS}, {BATCH} int, user_group int").where(F.col(BATCH) <= batch_id)
     # At most one row per group, which Spark cannot tell from the size of the
     # batch's files: without the hint a large batch has all staged rows shuffled.
     return all_staged.join(F.broadcast(touched), "user_group", "left_semi").drop(BATCH, "user_group")
 
 
-def _user_group_raw() -> F.Column:
-    """User group of a raw export row, from its typed user id."""
-    return F.pmod(F.xxhash64(parse_integer("user_id")), F.lit(USER_GROUPS)).cast("int")
-
-
 def clean_trips_result(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "period string, user_id bigint, start_ts timestamp_ntz, origin_id int, dest_id int, end_ts timestamp_ntz, user_group int"
     return _read_or_empty(spark, f"{out_dir}/trips", schema).select(*trips.FINAL_COLUMNS)
