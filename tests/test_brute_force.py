@@ -14,6 +14,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripforge.operators import dedup, guard, intervals, merge
 
@@ -266,6 +267,19 @@ def test_covered_starts(spark, inclusive):
     assert all(plain[t[1], t[2]] == any(holds(s, t) for s in spans) for t in trips)
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_covered_starts_are_read_once_if_the_last_is_known(spark, inclusive):
+    trips, spans = _trips(8, 400), _trips(9, 60)
+    high = max(t[2] for t in trips)
+    # One ends far in the future and one starts after all trips.
+    spans += [("202403", 1, high - timedelta(hours=1), 1, 1, datetime(9999, 1, 1)), ("202403", 2, high + timedelta(days=1), 1, 1, high + timedelta(days=2))]
+    points, stored = spark.createDataFrame(trips, TRIP_SCHEMA), spark.createDataFrame(spans, TRIP_SCHEMA)
+    plain = intervals.with_covered(points, stored, lower_inclusive=inclusive, bucket_seconds=HOUR)
+    known = intervals.with_covered(points, stored, lower_inclusive=inclusive, bucket_seconds=HOUR, last_start=F.lit(high.isoformat(sep=" ")).cast("timestamp_ntz"))
+    assert sorted(map(tuple, known.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert known._jdf.queryExecution().sparkPlan().toString().count("Scan") == 2
+
+
 def _full_shuffles(df) -> int:
     """Shuffles by key and time bucket in the plan, each of which moves all rows."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(user_id")

@@ -47,6 +47,10 @@ class Bounds(NamedTuple):
     months: list
 
 
+def instant_literal(t: datetime) -> Column:
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def start_bounds(incoming: DataFrame) -> Bounds:
     keyed = incoming.where(~any_null(KEY))
     return Bounds(*keyed.agg(F.min("start_ts"), F.max("start_ts"), F.collect_set(F.trunc(F.col("start_ts").cast("date"), "month"))).first())
@@ -65,7 +69,7 @@ def stored_near(stored: DataFrame, incoming: DataFrame, bounds: Bounds | None =
     low, high, months = bounds or start_bounds(incoming)
     if low is None:
         return stored.limit(0)
-    first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (low, high))
+    first, last = instant_literal(low), instant_literal(high)
     near = stored.where(((F.col("end_ts") >= first) | (F.col("start_ts") >= first)) & (F.col("start_ts") <= last))
     if MONTH in stored.columns:
         near = near.where(F.col(MONTH).isin(months) | F.col(OVER))

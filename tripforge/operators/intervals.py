@@ -326,6 +326,7 @@ def with_covered(
     lower_inclusive: bool = True,
     out: str = "_covered",
     bucket_seconds: int = DAY_SECONDS,
+    last_start: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: whether the row's ``start`` lies in ``[start, end]`` of an
     interval of the same key (``(start, end]`` unless ``lower_inclusive``).
@@ -335,19 +336,27 @@ def with_covered(
     together by start, and a point is covered if the latest end before it
     reaches the point.  So each row is shuffled once, however the buckets of a
     key follow each other.  Rows with a null key or start are not covered.
+
+    ``points`` are read three times: to find the last start, to sort them, and
+    for rows with a null key or start.  A caller who knows that there are no such
+    rows gives ``last_start``, which no start is after; they are then read once.
     """
     known = F.col(start).isNotNull()
     for k in keys:
         known = known & F.col(k).isNotNull()
     whole = intervals.where(known & (F.col(end) >= F.col(start))).select(*keys, start, F.col(end).alias("_end"))
-    spans = in_touched_buckets(whole, points.where(known), start, "_end", bucket_seconds)
+    if last_start is None:
+        spans = in_touched_buckets(whole, points.where(known), start, "_end", bucket_seconds)
+    else:
+        cut = whole.where(F.col(start) <= last_start).withColumn("_end", F.least("_end", last_start))
+        spans = in_touched_buckets(cut, None, start, "_end", bucket_seconds)
     spans = spans.withColumns({"_first": F.lit(lower_inclusive), "_span": F.lit(True)})
-    rows = points.where(known).withColumns({BUCKET: time_bucket(start, bucket_seconds), "_first": F.lit(not lower_inclusive), "_span": F.lit(False)})
+    rows = (points.where(known) if last_start is None else points).withColumns({BUCKET: time_bucket(start, bucket_seconds), "_first": F.lit(not lower_inclusive), "_span": F.lit(False)})
     before = W.partitionBy(*keys, BUCKET).orderBy(start, F.desc("_first")).rowsBetween(W.unboundedPreceding, -1)
     swept = rows.unionByName(spans, allowMissingColumns=True).withColumn("_reach", F.max("_end").over(before))
     covered = F.coalesce(F.col("_reach") >= F.col(start), F.lit(False))
     found = swept.where(~F.col("_span")).select(*points.columns, covered.alias(out))
-    return found.unionByName(points.where(~known).withColumn(out, F.lit(False)))
+    return found.unionByName(points.where(~known).withColumn(out, F.lit(False))) if last_start is None else found
 
 
 def overlap_pairs(

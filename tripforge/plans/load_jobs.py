@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.operators import validate
-from tripforge.operators.admission import stored_near
+from tripforge.operators.admission import instant_literal, start_bounds, stored_near
 from tripforge.operators.intervals import with_covered
 from tripforge.plans import trips
 from tripforge.session import run_dir
@@ -39,9 +39,12 @@ def append_month(clean: DataFrame, table: TripTable, load: int, report_path: str
 
     Clean trips of one user neither overlap nor touch, so a trip is refused
     exactly when it starts inside a trip that earlier loads left in the table;
-    refused trips are written to ``report_path``.
+    refused trips are written to ``report_path``.  Each clean trip has a user and
+    a start, so once their bounds are known the test reads them only once more.
     """
-    judged = sinks.materialize(with_covered(clean, stored_near(table.read(before=load), clean)))
+    bounds = start_bounds(clean)
+    last_start = None if bounds.high is None else instant_literal(bounds.high)
+    judged = sinks.materialize(with_covered(clean, stored_near(table.read(before=load), clean, bounds), last_start=last_start))
     table.write(judged.where("not _covered"), load)
     sinks.write_table(judged.where("_covered").drop("_covered"), report_path, "overwrite")
     return judged
